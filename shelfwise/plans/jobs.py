@@ -10,17 +10,30 @@ and return the table as written.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.operators import approx as APPROX
+from shelfwise.operators import forecast as FC
+from shelfwise.operators import identity as IDENT
+from shelfwise.operators import ledger as L
 from shelfwise.operators import readings as R
 from shelfwise.operators import recommendations as REC
 from shelfwise.operators import reports as REP
+from shelfwise.operators import till as TILL
+from shelfwise.operators import tuning as TUNE
+from shelfwise.plans import replenishment as RUN
 from shelfwise.plans.inventory import InventoryPlan
-from shelfwise.session import output_root
+from shelfwise.session import output_root, read_inventory_tables
+from shelfwise.sources import csv_files as CSV
+from shelfwise.sources import schemas as SCHEMAS
 from shelfwise.sources import workbooks as WB
 from shelfwise.sources.store import commit_table
 
+LOG = logging.getLogger("shelfwise")
+
 
 def _plan(spark: SparkSession, data_dir: str) -> InventoryPlan:
     return InventoryPlan.from_dir(spark, data_dir)
@@ -260,3 +273,145 @@ def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warehouse-wide totals per ledger date."""
     return REP.daily_totals(_plan(spark, data_dir).ledger)
+
+
+# -- till feed -------------------------------------------------------------------
+
+
+def recorded_sales_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily units sold per SKU from the till feed."""
+    return TILL.recorded_sales_daily(_plan(spark, data_dir).tables.sales_feed)
+
+
+def sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inferred against till-reported sales per SKU and day."""
+    plan = _plan(spark, data_dir)
+    return TILL.sales_reconciliation(plan.ledger, TILL.recorded_sales_daily(plan.tables.sales_feed))
+
+
+# -- approximate and graph reports -------------------------------------------------
+
+
+def approx_ledger_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quantiles of stock, supply and sales."""
+    return APPROX.approx_ledger_quantiles(_plan(spark, data_dir).ledger)
+
+
+def approx_distinct_skus_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct SKUs counted per file date."""
+    return APPROX.approx_distinct_skus_per_day(_plan(spark, data_dir).readings)
+
+
+def approx_top_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best sellers; exact totals are cheap enough at any scale here.
+
+    Product totals are one partial aggregate and the top 20 a per-partition
+    top-k, so the exact answer (which meets any stated error bound) costs
+    no more than a sketch would.
+    """
+    return top_sellers(spark, data_dir)
+
+
+def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SKUs grouped through shared product names."""
+    return IDENT.product_identity_groups(_plan(spark, data_dir).readings)
+
+
+# -- forecast ---------------------------------------------------------------------
+
+
+def _report(spark: SparkSession, df: DataFrame, table: str) -> None:
+    """Commit a small metrics table and log its rows."""
+    path = commit_table(df, output_root(spark), table)
+    for row in spark.read.parquet(path).collect():
+        LOG.info("%s: %s", table, row.asDict())
+
+
+def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature rows marked as forecast test rows (last fifth by SKU then date)."""
+    return FC.holdout_split(_plan(spark, data_dir).features).select("sku_id", "date", "is_test")
+
+
+def sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest predictions for every feature row, trained on the training rows."""
+    run = FC.forecast_sales(_plan(spark, data_dir).features)
+    return run.scored.select("sku_id", "date", "sales", "lag_1", "lag_2", "predicted_sales")
+
+
+def forecast_holdout_mae(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training and test row counts and the forest's test mean absolute error."""
+    return FC.forecast_sales(_plan(spark, data_dir).features).holdout
+
+
+def date_holdout_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest evaluated on the latest dates; reports the test error."""
+    run = FC.forecast_sales(_plan(spark, data_dir).features, split="date")
+    _report(spark, run.holdout, "date_holdout_metrics")
+    return run.scored.where(F.col("is_test")).select("sku_id", "date", "sales", "predicted_sales")
+
+
+def forecast_with_stock_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest with stock and supply added to the lags; reports both test errors."""
+    features = _plan(spark, data_dir).features
+    wide = FC.forecast_sales(features, settings=FC.ForestSettings(features=tuple(FC.STOCK_FEATURES)))
+    lags = FC.forecast_sales(features)
+    report = wide.holdout.select(F.lit("lags_stock_supply").alias("model"), "*").unionByName(
+        lags.holdout.select(F.lit("lags").alias("model"), "*")
+    )
+    _report(spark, report, "stock_feature_metrics")
+    return wide.scored.select("sku_id", "date", "sales", "predicted_sales")
+
+
+def forecast_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-day sales forecast per SKU, predictions fed back as lags."""
+    plan = _plan(spark, data_dir)
+    run = FC.forecast_sales(plan.features)
+    return FC.recursive_horizon(run.model, plan.ledger, days=7)
+
+
+def forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout error of the forest over a grid of depth, bins and feature sampling."""
+    return TUNE.tune_forest(_plan(spark, data_dir).features)
+
+
+def recorded_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest trained on lagged till-reported daily units; reports the test error."""
+    daily = TILL.recorded_sales_daily(_plan(spark, data_dir).tables.sales_feed)
+    features = L.lag_features(daily, value="units")
+    run = FC.forecast_sales(features, label="units", out="predicted_units")
+    _report(spark, run.holdout, "recorded_sales_metrics")
+    return run.scored.select("sku_id", "date", "units", "predicted_units")
+
+
+# -- exports and the daily job -------------------------------------------------------
+
+
+def ledger_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the ledger as CSV with a byte-order mark and read it back."""
+    ledger = _plan(spark, data_dir).ledger
+    path = CSV.write_csv(ledger, output_root(spark), "ledger_csv", bom=True)
+    return CSV.read_csv(spark, path, SCHEMAS.LEDGER)
+
+
+def recommendations_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the baseline advice as CSV with a byte-order mark and read it back."""
+    baseline = _plan(spark, data_dir).baseline
+    path = CSV.write_csv(baseline, output_root(spark), "recommendations_csv", bom=True)
+    return CSV.read_csv(spark, path, SCHEMAS.BASELINE)
+
+
+def notebook_recommendations_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest-date advice with stand-in forecast orders, as plain CSV read back."""
+    plan = _plan(spark, data_dir)
+    df = REC.with_forecast_orders(
+        plan.latest_date_recommendations, plan.stand_in_forecast, plan.target_days
+    )
+    path = CSV.write_csv(df, output_root(spark), "notebook_recommendations_csv", bom=False)
+    return CSV.read_csv(spark, path, SCHEMAS.NOTEBOOK_EXPORT)
+
+
+def replenishment_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily batch job over the tables in ``data_dir``; see :mod:`.replenishment`."""
+    return RUN.run_replenishment(
+        spark, read_inventory_tables(spark, data_dir), output_root(spark)
+    ).final

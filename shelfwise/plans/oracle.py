@@ -389,3 +389,60 @@ SELECT date, count(*) AS skus, sum(stock) AS total_stock, sum(supply) AS total_s
        count(*) FILTER (WHERE time_of_day = 'unknown') AS unknown
 FROM ledger GROUP BY date
 """
+_RECORDED = """
+WITH entries AS (
+  SELECT DISTINCT sku_id, sold_on, units, channel, recorded_at FROM sales_feed
+),
+cleaned AS (
+  SELECT sold_on AS date, nullif(""" + _trim("sku_id") + """, '') AS sku_id,
+         coalesce(units, 0.0) AS units, channel FROM entries
+),
+recorded AS (
+  SELECT date, sku_id, sum(units) AS units,
+         coalesce(sum(units) FILTER (WHERE channel = 'store'), 0.0) AS store_units,
+         coalesce(sum(units) FILTER (WHERE channel = 'online'), 0.0) AS online_units,
+         count(*) AS entries
+  FROM cleaned WHERE sku_id IS NOT NULL GROUP BY date, sku_id
+)
+"""
+RECORDED_SALES_DAILY_SQL = _RECORDED + "SELECT * FROM recorded"
+SALES_RECONCILIATION_SQL = INVENTORY_CTES + """
+, entries AS (SELECT DISTINCT sku_id, sold_on, units, channel, recorded_at FROM sales_feed),
+cleaned AS (
+  SELECT sold_on AS date, nullif(""" + _trim("sku_id") + """, '') AS sku_id, coalesce(units, 0.0) AS units
+  FROM entries
+),
+recorded AS (SELECT date, sku_id, sum(units) AS units FROM cleaned WHERE sku_id IS NOT NULL GROUP BY date, sku_id)
+SELECT coalesce(l.date, r.date) AS date, coalesce(l.sku_id, r.sku_id) AS sku_id,
+       l.sales AS inferred_sales, r.units AS recorded_units, l.sales - r.units AS difference
+FROM ledger l FULL OUTER JOIN recorded r ON l.date = r.date AND l.sku_id = r.sku_id
+"""
+PRODUCT_IDENTITY_GROUPS_SQL = INVENTORY_CTES.replace("WITH cand AS", "WITH RECURSIVE cand AS", 1) + """
+, edges AS (SELECT DISTINCT sku_id, product FROM readings WHERE product IS NOT NULL),
+skus AS (SELECT DISTINCT sku_id FROM readings),
+reach(sku_id, label) AS (
+  SELECT sku_id, sku_id FROM skus
+  UNION
+  SELECT e2.sku_id, r.label FROM reach r
+  JOIN edges e1 ON e1.sku_id = r.sku_id JOIN edges e2 ON e2.product = e1.product
+),
+labels AS (SELECT sku_id, min(label) AS group_id FROM reach GROUP BY sku_id),
+grp AS (
+  SELECT group_id, count(*) AS group_skus FROM labels GROUP BY group_id
+),
+grp_names AS (
+  SELECT l.group_id, count(DISTINCT e.product) AS group_names
+  FROM labels l JOIN edges e ON e.sku_id = l.sku_id GROUP BY l.group_id
+)
+SELECT l.sku_id, l.group_id, g.group_skus, coalesce(n.group_names, 0) AS group_names
+FROM labels l JOIN grp g USING (group_id) LEFT JOIN grp_names n USING (group_id)
+"""
+DISTINCT_SKUS_PER_DAY_SQL = INVENTORY_CTES + """
+SELECT date, count(DISTINCT sku_id) AS skus FROM readings GROUP BY date
+"""
+HOLDOUT_SPLIT_SQL = INVENTORY_CTES + """
+SELECT sku_id, date,
+       row_number() OVER (ORDER BY sku_id, date) > count(*) OVER () - ceil(0.2 * count(*) OVER ())
+         AS is_test
+FROM features
+"""
