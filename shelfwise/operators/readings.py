@@ -18,18 +18,17 @@ from shelfwise.sources.workbooks import decode_lines, used_workbooks
 READING_COLUMNS = ["date", "time_of_day", "sku_id", "product", "stock"]
 
 
-def stock_readings_with_position(workbooks: DataFrame, stock_rows: DataFrame) -> DataFrame:
-    """Distinct cleaned readings, each with the position of its first occurrence.
+def stock_lines(workbooks: DataFrame, stock_rows: DataFrame) -> DataFrame:
+    """Cleaned stock lines before deduplication, with their load position.
 
-    The position ``pos`` is struct(path, row_no, file_id): load order is
-    path then line number, with paths compared by code points (Spark orders
-    strings by their UTF-8 bytes, which is the same order).  The
-    deduplicating aggregate runs partially before its shuffle, so a SKU that
-    fills a large share of all lines does not concentrate in one task.
+    Columns: the five reading columns plus ``pos`` = struct(path, row_no,
+    file_id); load order is path then line number, with paths compared by
+    code points (Spark orders strings by their UTF-8 bytes, the same order).
+    Lines without a date or SKU are dropped.
     """
     files = used_workbooks(workbooks, "stock")
     lines = decode_lines(stock_rows, files, "stock")
-    readings = lines.select(
+    return lines.select(
         F.col("file_date").alias("date"),
         "time_of_day",
         blank_to_null(trim_unicode("raw_sku_id")).alias("sku_id"),
@@ -37,7 +36,20 @@ def stock_readings_with_position(workbooks: DataFrame, stock_rows: DataFrame) ->
         quantity("raw_qty").alias("stock"),
         F.struct("path", "row_no", "file_id").alias("pos"),
     ).where(F.col("date").isNotNull() & F.col("sku_id").isNotNull())
-    return readings.groupBy(*READING_COLUMNS).agg(F.min("pos").alias("pos"))
+
+
+def readings_from_lines(lines: DataFrame) -> DataFrame:
+    """Distinct readings, each with the position of its first occurrence.
+
+    The deduplicating aggregate runs partially before its shuffle, so a SKU
+    that fills a large share of all lines does not concentrate in one task.
+    """
+    return lines.groupBy(*READING_COLUMNS).agg(F.min("pos").alias("pos"))
+
+
+def stock_readings_with_position(workbooks: DataFrame, stock_rows: DataFrame) -> DataFrame:
+    """Distinct cleaned readings with the position of their first occurrence."""
+    return readings_from_lines(stock_lines(workbooks, stock_rows))
 
 
 def clean_stock_readings(workbooks: DataFrame, stock_rows: DataFrame) -> DataFrame:
@@ -58,18 +70,23 @@ def supply_lines(workbooks: DataFrame, supply_rows: DataFrame) -> DataFrame:
     ).where(F.col("date").isNotNull() & F.col("sku_id").isNotNull())
 
 
-def daily_supply(workbooks: DataFrame, supply_rows: DataFrame) -> DataFrame:
-    """Delivered quantity per (date, sku_id), summed over every used line.
+def daily_supply_from_lines(lines: DataFrame) -> DataFrame:
+    """Delivered quantity per (date, sku_id), summed over cleaned delivery lines.
 
     The first aggregate folds copies of one (file_id, row_no) into a single
     line; both aggregates combine map-side before shuffling.
     """
-    per_line = supply_lines(workbooks, supply_rows).groupBy(
-        "date", "sku_id", "file_id", "row_no"
-    ).agg(F.max("supply").alias("supply"))
+    per_line = lines.groupBy("date", "sku_id", "file_id", "row_no").agg(
+        F.max("supply").alias("supply")
+    )
     return per_line.groupBy("date", "sku_id").agg(F.sum("supply").alias("supply"))
 
 
+def daily_supply(workbooks: DataFrame, supply_rows: DataFrame) -> DataFrame:
+    """Delivered quantity per (date, sku_id), summed over every used line."""
+    return daily_supply_from_lines(supply_lines(workbooks, supply_rows))
+
+
 def stock_row_quarantine(workbooks: DataFrame, stock_rows: DataFrame) -> DataFrame:
     """Stock lines of used files that cleaning drops or changes, with the reason.
 

@@ -41,16 +41,22 @@ def commit_table(
     df.write.format(fmt).options(**options).mode("errorifexists").save(path)
     spark = df.sparkSession
     row = [(table, version, path, fmt, datetime.now(timezone.utc).replace(tzinfo=None))]
-    spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-        f"{root.rstrip('/')}/{COMMIT_LOG}"
+    # Each commit record is its own folder, so concurrent writers never share
+    # a staging directory.
+    spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
+        f"{root.rstrip('/')}/{COMMIT_LOG}/{version}-{uuid.uuid4().hex[:8]}"
     )
     return path
 
 
+def _read_log(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(_LOG_SCHEMA).parquet(f"{root.rstrip('/')}/{COMMIT_LOG}/*")
+
+
 def current_path(spark: SparkSession, root: str, table: str) -> str | None:
     """Path of the latest committed version of ``table``, or None if there is none."""
     try:
-        log = spark.read.parquet(f"{root.rstrip('/')}/{COMMIT_LOG}")
+        log = _read_log(spark, root)
     except AnalysisException:
         return None
     latest = log.where(F.col("table") == table).agg(F.max_by("path", "version").alias("p")).first()
@@ -66,3 +72,22 @@ def read_current(spark: SparkSession, root: str, table: str, fmt: str = "parquet
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
+
+
+def committed_tables(spark: SparkSession, root: str, prefix: str) -> list[tuple[str, str]]:
+    """(table, latest path) for every committed table whose name starts with ``prefix``.
+
+    This reads only the commit log, one row per table; it is metadata, not data.
+    """
+    try:
+        log = _read_log(spark, root)
+    except AnalysisException:
+        return []
+    latest = (
+        log.where(F.col("table").startswith(prefix))
+        .groupBy("table")
+        .agg(F.max_by("path", "version").alias("path"))
+        .orderBy("table")
+        .collect()
+    )
+    return [(r["table"], r["path"]) for r in latest]
