@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 # tabulation, form feed, carriage return, space, next line, no-break space,
 # ogham space mark, en quad through hair space, line separator, paragraph
 # separator, narrow no-break space, medium mathematical space, ideographic space.
-WHITE_SPACE_CLASS = (
-    r"[\x{9}-\x{D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 
-_EDGE_WHITE_SPACE = rf"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
-
 # A plain decimal number: optional sign, digits and/or a point followed by
 # digits, optional exponent.  '5', '-2', '12.0', '.5' and '1e3' match;
 # '1,5', 'NaN', '1d', 'n/a' and '' do not.
@@ -33,8 +32,12 @@ def _col(c: Column | str) -> Column:
 
 
 def trim_unicode(c: Column | str) -> Column:
-    """Strip leading and trailing Unicode white space; NULL stays NULL."""
-    return F.regexp_replace(_col(c), _EDGE_WHITE_SPACE, "")
+    """Strip leading and trailing Unicode white space; NULL stays NULL.
+
+    ``btrim`` with a character set runs natively in generated code; a
+    regular expression would cost several times more per cell.
+    """
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def normalize_header_name(c: Column | str) -> Column:

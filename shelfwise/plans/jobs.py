@@ -26,14 +26,19 @@ from shelfwise.operators import till as TILL
 from shelfwise.operators import tuning as TUNE
 from shelfwise.plans import replenishment as RUN
 from shelfwise.plans.inventory import InventoryPlan
-from shelfwise.session import output_root, read_inventory_tables
+from shelfwise.session import InventoryTables, output_root, read_inventory_tables
 from shelfwise.sources import csv_files as CSV
 from shelfwise.sources import schemas as SCHEMAS
 from shelfwise.sources import workbooks as WB
+from shelfwise.sources import xlsx as XLSX
 from shelfwise.sources.store import commit_table
 
 LOG = logging.getLogger("shelfwise")
 
+TILL_FEED_SCHEMA = (
+    "entry_id BIGINT, sku_id STRING, sold_on DATE, units DOUBLE, channel STRING, recorded_at TIMESTAMP_NTZ"
+)
+
 
 def _plan(spark: SparkSession, data_dir: str) -> InventoryPlan:
     return InventoryPlan.from_dir(spark, data_dir)
@@ -415,3 +420,48 @@ def replenishment_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return RUN.run_replenishment(
         spark, read_inventory_tables(spark, data_dir), output_root(spark)
     ).final
+
+
+# -- workbook files ------------------------------------------------------------------
+
+
+def _raw_lines(spark: SparkSession, data_root: str, kind: str) -> DataFrame:
+    workbooks, rows = XLSX.ingest_workbooks(spark, data_root, output_root(spark))
+    lines = WB.decode_lines(rows, WB.used_workbooks(workbooks, kind), kind)
+    return lines.withColumnRenamed("file_date", "date")
+
+
+def scan_stock_workbooks(spark: SparkSession, data_root: str) -> DataFrame:
+    """Lines of the stock workbook files under ``<data_root>/raw/stocks``, tagged with date and time of day.
+
+    Cells are raw texts by required column (sku_id, product, qty as stock);
+    files lacking a required column or unreadable are left out.
+    """
+    return _raw_lines(spark, data_root, "stock").select(
+        "path",
+        "row_no",
+        "date",
+        "time_of_day",
+        F.col("raw_sku_id").alias("sku_id"),
+        F.col("raw_product").alias("product"),
+        F.col("raw_qty").alias("stock"),
+    )
+
+
+def scan_supply_workbooks(spark: SparkSession, data_root: str) -> DataFrame:
+    """Lines of the delivery workbook files under ``<data_root>/raw/supplies``, tagged with date."""
+    return _raw_lines(spark, data_root, "supply").select(
+        "path",
+        "row_no",
+        "date",
+        F.col("raw_sku_id").alias("sku_id"),
+        F.col("raw_count").alias("supply"),
+    )
+
+
+def workbook_folder_recommendations(spark: SparkSession, data_root: str) -> DataFrame:
+    """Baseline advice straight from workbook files: decode, clean, ledger, advice."""
+    workbooks, rows = XLSX.ingest_workbooks(spark, data_root, output_root(spark))
+    empty_feed = spark.createDataFrame([], TILL_FEED_SCHEMA)
+    plan = InventoryPlan(InventoryTables(workbooks, rows, rows, empty_feed))
+    return plan.baseline

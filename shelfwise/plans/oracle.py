@@ -446,3 +446,14 @@ SELECT sku_id, date,
          AS is_test
 FROM features
 """
+RAW_STOCK_LINES_SQL = INVENTORY_CTES + """
+SELECT path, row_no, file_date AS date, time_of_day, raw_sku_id AS sku_id, raw_product AS product,
+       raw_qty AS stock
+FROM stock_lines
+"""
+RAW_SUPPLY_LINES_SQL = INVENTORY_CTES + """
+SELECT f.path, r.row_no, f.file_date AS date,
+       r.cells[list_position(f.hn, 'sku_id')] AS sku_id, r.cells[list_position(f.hn, 'count')] AS supply
+FROM supply_rows r JOIN files f ON r.file_id = f.file_id
+WHERE f.kind = 'supply' AND f.status = 'used'
+"""
