@@ -207,31 +207,48 @@ def _encoded_cells(cells: str) -> F.Column:
     )
 
 
+def line_ordinals(lines: DataFrame) -> DataFrame:
+    """(file_id, row_no, _ord): each line's 0-based position among its file's lines.
+
+    Files whose row numbers run 1..n without gaps (the normal case) get
+    row_no - 1 directly; only files with gaps are ranked, with a distributed
+    running count over their (file_id, row_no) keys.
+    """
+    keys = lines.select("file_id", "row_no")
+    stats = keys.groupBy("file_id").agg(
+        F.min("row_no").alias("_lo"), F.max("row_no").alias("_hi"), F.count(F.lit(1)).alias("_n")
+    )
+    dense = (F.col("_lo") == 1) & (F.col("_hi") == F.col("_n"))
+    marked = keys.join(stats.withColumn("_dense", dense).select("file_id", "_dense"), "file_id")
+    direct = marked.where("_dense").select("file_id", "row_no", (F.col("row_no") - 1).alias("_ord"))
+    gaps = marked.where(~F.col("_dense")).select("file_id", "row_no", F.lit(1).alias("_one"))
+    ranked = with_running_offset(gaps, ["file_id", "row_no"], "_one", "_off")
+    starts = ranked.groupBy("file_id").agg(F.min("_off").alias("_start"))
+    ranked = ranked.join(starts, "file_id").select(
+        "file_id", "row_no", (F.col("_off") - F.col("_start")).alias("_ord")
+    )
+    return direct.unionByName(ranked)
+
+
 def duplicate_workbooks(
     workbooks: DataFrame, stock_rows: DataFrame, supply_rows: DataFrame
 ) -> DataFrame:
     """Groups of two or more files whose decoded content is identical.
 
     A file's content is its header and its lines in row_no order (the row
-    numbers themselves do not matter).  Each line's ordinal in its file
-    comes from a distributed running count, each line is hashed with its
-    ordinal under two independent 64-bit hashes, and the per-file XOR of
-    those hashes plus the header and line count forms the grouping key; no
-    file's lines are ever gathered in one place.
+    numbers themselves do not matter).  Each line is hashed with its ordinal
+    under two independent 64-bit hashes, and the per-file XOR of those
+    hashes plus the header and line count forms the grouping key; no file's
+    lines are ever gathered in one place.
     """
     lines = (
         stock_rows.select("file_id", "row_no", "cells")
         .unionByName(supply_rows.select("file_id", "row_no", "cells"))
         .dropDuplicates(["file_id", "row_no"])
-        .withColumn("_one", F.lit(1))
     )
-    ranked = with_running_offset(lines, ["file_id", "row_no"], "_one", "_off")
-    starts = ranked.groupBy("file_id").agg(F.min("_off").alias("_start"))
     enc = _encoded_cells("cells")
-    hashed = ranked.join(starts, "file_id").select(
-        "file_id",
-        (F.col("_off") - F.col("_start")).alias("_ord"),
-        enc.alias("_enc"),
+    hashed = lines.join(line_ordinals(lines), ["file_id", "row_no"]).select(
+        "file_id", "_ord", enc.alias("_enc")
     )
     per_file = hashed.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -250,4 +267,3 @@ def duplicate_workbooks(
     return groups.select(
         F.element_at("paths", 1).alias("first_path"), "paths", "files", "rows"
     )
-

@@ -66,3 +66,23 @@ def test_identity_groups_match_brute_force(spark):
         "1": ("1", 3, 3), "2": ("1", 3, 3), "3": ("1", 3, 3),
         "4": ("4", 1, 1), "5": ("5", 1, 0), "6": ("6", 2, 1), "7": ("6", 2, 1),
     }
+
+
+def test_duplicates_ignore_row_numbers_but_not_order(spark):
+    from shelfwise.operators.reports import duplicate_workbooks
+    from tests.builders import sheet_rows, workbooks
+
+    hdr = ["sku_id", "count"]
+    wb = workbooks(spark, [
+        (1, "raw/supplies/a.xlsx", hdr), (2, "raw/supplies/a (2).xlsx", hdr),
+        (3, "raw/supplies/b.xlsx", hdr), (4, "raw/supplies/c.xlsx", hdr),
+        (5, "raw/supplies/d.xlsx", ["sku_id", "COUNT"]), (6, "raw/supplies/e.xlsx", hdr),
+    ])
+    lines = [(1, 1, ["x", "1"]), (1, 2, ["y", None]),
+             (2, 3, ["x", "1"]), (2, 7, ["y", None]),   # same lines, other numbers
+             (3, 1, ["y", None]), (3, 2, ["x", "1"]),   # same lines, other order
+             (4, 1, ["x", "1"]), (4, 2, ["y"]),         # missing cell instead of NULL
+             (5, 1, ["x", "1"]), (5, 2, ["y", None]),   # other header
+             (6, 1, ["x", "1"]), (6, 2, ["y", None]), (6, 2, ["y", None])]  # a copied line
+    got = [(r["first_path"], r["paths"], r["files"], r["rows"]) for r in duplicate_workbooks(wb, sheet_rows(spark, lines), sheet_rows(spark, [])).collect()]
+    assert got == [("raw/supplies/a (2).xlsx", ["raw/supplies/a (2).xlsx", "raw/supplies/a.xlsx", "raw/supplies/e.xlsx"], 3, 2)]
