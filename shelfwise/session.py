@@ -39,13 +39,31 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread_if_few_splits(df: DataFrame) -> DataFrame:
+    """Spread a table that was read as fewer splits than the cluster has task slots.
+
+    A large table stored as a single Parquet row group is read by one task,
+    which then does all per-line decoding alone.  Such a table is
+    round-robin repartitioned over the default parallelism; a table that
+    already arrives in at least that many splits (any large input) is left
+    as it is, so no shuffle is added at scale.  Counting splits plans the
+    scan but runs no job.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def read_inventory_tables(spark: SparkSession, data_dir: str) -> InventoryTables:
-    """Lazily open the inventory tables under ``data_dir``; nothing is read yet."""
+    """Lazily open the inventory tables under ``data_dir``; nothing is read yet.
+
+    The per-line tables are spread over the cluster when they arrive in too
+    few splits (see :func:`spread_if_few_splits`).
+    """
     return InventoryTables(
         workbooks=read_table(spark, data_dir, "workbooks"),
-        stock_rows=read_table(spark, data_dir, "stock_rows"),
+        stock_rows=spread_if_few_splits(read_table(spark, data_dir, "stock_rows")),
         supply_rows=read_table(spark, data_dir, "supply_rows"),
-        sales_feed=read_table(spark, data_dir, "sales_feed"),
+        sales_feed=spread_if_few_splits(read_table(spark, data_dir, "sales_feed")),
     )
 
 
