@@ -61,8 +61,8 @@ def ledger_last_date(ledger: DataFrame) -> Column:
 def product_sales(ledger: DataFrame) -> DataFrame:
     """Total sales per (sku_id, product); a NULL product is its own group.
 
-    The ledger leaves its window clustered by sku_id, so this aggregate
-    needs no shuffle of its own.
+    Over the lazy ledger plan, whose window leaves it clustered by sku_id,
+    this aggregate needs no shuffle of its own.
     """
     return ledger.groupBy("sku_id", "product").agg(F.sum("sales").alias("sales"))
 

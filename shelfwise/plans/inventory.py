@@ -1,8 +1,14 @@
-"""The inventory chain as one lazy plan: workbooks to ledger and advice.
+"""The inventory chain as one plan: workbooks to ledger and advice.
 
 ``InventoryPlan`` wires the operators together once per input so that each
 report can ask for the stage it starts from.  Every attribute is a lazy
-DataFrame; nothing runs until a caller acts on one.
+DataFrame except the ledger, which is materialised once (a reliable
+checkpoint in the session's checkpoint folder) the first time it is asked
+for: most reports read it several times in one plan, each read pruned to
+different columns, and without the checkpoint every read would decode and
+aggregate all workbook lines again.  Reads of the checkpoint re-shuffle the
+ledger (one row per SKU and day) where an aggregate needs it, which costs
+far less than rebuilding it from the lines.
 """
 
 from __future__ import annotations
@@ -15,7 +21,7 @@ from shelfwise.functions.rules import DEFAULT_TARGET_DAYS
 from shelfwise.operators import ledger as L
 from shelfwise.operators import readings as R
 from shelfwise.operators import recommendations as REC
-from shelfwise.session import InventoryTables, read_inventory_tables
+from shelfwise.session import InventoryTables, checkpoint_dir, read_inventory_tables
 from shelfwise.sources import workbooks as WB
 
 
@@ -58,9 +64,16 @@ class InventoryPlan:
         return L.daily_snapshot(self.readings_with_position)
 
     @cached_property
-    def ledger(self) -> DataFrame:
+    def ledger_plan(self) -> DataFrame:
+        """The ledger as a lazy plan over the input tables."""
         return L.sales_ledger(self.snapshot, self.daily_supply)
 
+    @cached_property
+    def ledger(self) -> DataFrame:
+        """The ledger, computed once and read back from the checkpoint folder."""
+        checkpoint_dir(self.spark)
+        return self.ledger_plan.checkpoint(eager=True)
+
     @cached_property
     def features(self) -> DataFrame:
         return L.lag_features(self.ledger)
