@@ -70,8 +70,11 @@ def product_identity_groups(readings: DataFrame, max_rounds: int = MAX_ROUNDS) -
 
     A SKU read only with a NULL product is its own group with no names.
     """
-    skus = readings.select("sku_id").distinct()
-    edges = sku_name_edges(readings)
+    checkpoint_dir(readings.sparkSession)
+    # One pass over the readings gives both the SKU list and the edges.
+    pairs = readings.select("sku_id", "product").distinct().checkpoint(eager=True)
+    skus = pairs.select("sku_id").distinct()
+    edges = pairs.where(F.col("product").isNotNull())
     labels = component_labels(skus, edges, max_rounds)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_skus"))
     names = (
