@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: cleaning, ledger, advice, reports, statistics, forecast."""

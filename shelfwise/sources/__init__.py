@@ -1,0 +1 @@
+"""Inputs and outputs: workbook manifests and files, CSV exports, versioned table commits."""

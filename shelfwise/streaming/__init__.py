@@ -1,0 +1 @@
+"""Structured Streaming jobs over landing workbooks and the till feed."""
