@@ -207,27 +207,55 @@ def _encoded_cells(cells: str) -> F.Column:
     )
 
 
-def line_ordinals(lines: DataFrame) -> DataFrame:
-    """(file_id, row_no, _ord): each line's 0-based position among its file's lines.
+def _line_hashes(lines: DataFrame, ordinal) -> DataFrame:
+    """(file_id, row_no, _h1, _h2): two independent 64-bit hashes of (ordinal, cells)."""
+    enc = _encoded_cells("cells")
+    # Hash values depend on the input type; ordinals are always hashed as longs.
+    ordinal = ordinal.cast("long")
+    return lines.select(
+        "file_id",
+        "row_no",
+        F.xxhash64(ordinal, enc, F.size(enc)).alias("_h1"),
+        F.xxhash64(F.lit("second"), enc, ordinal).alias("_h2"),
+    )
+
+
+def file_fingerprints(lines: DataFrame) -> DataFrame:
+    """Per file: number of distinct lines and an order-aware fingerprint (_h1, _h2).
 
-    Files whose row numbers run 1..n without gaps (the normal case) get
-    row_no - 1 directly; only files with gaps are ranked, with a distributed
-    running count over their (file_id, row_no) keys.
+    Each line is hashed where it is read, with its ordinal taken as
+    row_no - 1; only 64-bit hashes are shuffled, never the cells.  Copies of
+    one (file_id, row_no) are folded before the per-file XOR.  A file whose
+    row numbers are not exactly 1..n gets its lines ranked with a
+    distributed running count and re-hashed with the true ordinals; only
+    such files' lines take that path.
     """
-    keys = lines.select("file_id", "row_no")
-    stats = keys.groupBy("file_id").agg(
-        F.min("row_no").alias("_lo"), F.max("row_no").alias("_hi"), F.count(F.lit(1)).alias("_n")
+    hashed = (
+        _line_hashes(lines, F.col("row_no") - 1)
+        .groupBy("file_id", "row_no")
+        .agg(F.first("_h1").alias("_h1"), F.first("_h2").alias("_h2"))
+    )
+    per_file = hashed.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("row_no").alias("_lo"),
+        F.max("row_no").alias("_hi"),
+        F.bit_xor("_h1").alias("_h1"),
+        F.bit_xor("_h2").alias("_h2"),
     )
-    dense = (F.col("_lo") == 1) & (F.col("_hi") == F.col("_n"))
-    marked = keys.join(stats.withColumn("_dense", dense).select("file_id", "_dense"), "file_id")
-    direct = marked.where("_dense").select("file_id", "row_no", (F.col("row_no") - 1).alias("_ord"))
-    gaps = marked.where(~F.col("_dense")).select("file_id", "row_no", F.lit(1).alias("_one"))
-    ranked = with_running_offset(gaps, ["file_id", "row_no"], "_one", "_off")
+    dense = (F.col("_lo") == 1) & (F.col("_hi") == F.col("rows"))
+    gapped_files = per_file.where(~dense).select("file_id")
+    gapped_lines = lines.join(gapped_files, "file_id", "left_semi").dropDuplicates(
+        ["file_id", "row_no"]
+    )
+    ranked = with_running_offset(gapped_lines.withColumn("_one", F.lit(1)), ["file_id", "row_no"], "_one", "_off")
     starts = ranked.groupBy("file_id").agg(F.min("_off").alias("_start"))
-    ranked = ranked.join(starts, "file_id").select(
-        "file_id", "row_no", (F.col("_off") - F.col("_start")).alias("_ord")
+    ranked = ranked.join(starts, "file_id").withColumn("_ord", F.col("_off") - F.col("_start"))
+    regapped = _line_hashes(ranked, F.col("_ord")).groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.bit_xor("_h1").alias("_h1"),
+        F.bit_xor("_h2").alias("_h2"),
     )
-    return direct.unionByName(ranked)
+    return per_file.where(dense).select("file_id", "rows", "_h1", "_h2").unionByName(regapped)
 
 
 def duplicate_workbooks(
@@ -236,29 +264,18 @@ def duplicate_workbooks(
     """Groups of two or more files whose decoded content is identical.
 
     A file's content is its header and its lines in row_no order (the row
-    numbers themselves do not matter).  Each line is hashed with its ordinal
-    under two independent 64-bit hashes, and the per-file XOR of those
-    hashes plus the header and line count forms the grouping key; no file's
-    lines are ever gathered in one place.
+    numbers themselves do not matter).  Files are grouped by header, line
+    count and a 128-bit fingerprint of their lines (see
+    :func:`file_fingerprints`); no file's lines are ever gathered in one
+    place.
     """
-    lines = (
-        stock_rows.select("file_id", "row_no", "cells")
-        .unionByName(supply_rows.select("file_id", "row_no", "cells"))
-        .dropDuplicates(["file_id", "row_no"])
-    )
-    enc = _encoded_cells("cells")
-    hashed = lines.join(line_ordinals(lines), ["file_id", "row_no"]).select(
-        "file_id", "_ord", enc.alias("_enc")
-    )
-    per_file = hashed.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.bit_xor(F.xxhash64("_ord", "_enc", F.size("_enc"))).alias("_h1"),
-        F.bit_xor(F.xxhash64(F.lit("second"), "_enc", "_ord")).alias("_h2"),
+    lines = stock_rows.select("file_id", "row_no", "cells").unionByName(
+        supply_rows.select("file_id", "row_no", "cells")
     )
     files = workbooks.where(F.col("header").isNotNull()).select(
         "file_id", "path", _encoded_cells("header").alias("_hdr")
     )
-    keyed = files.join(per_file, "file_id")
+    keyed = files.join(file_fingerprints(lines), "file_id")
     groups = (
         keyed.groupBy("_hdr", "rows", "_h1", "_h2")
         .agg(F.array_sort(F.collect_list("path")).alias("paths"), F.count(F.lit(1)).alias("files"))
