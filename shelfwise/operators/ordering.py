@@ -80,7 +80,9 @@ def exact_quantiles(
     distinct value, aggregated map-side), then ranked with
     :func:`with_running_offset`; the needed order statistics are picked by an
     equi-join on the group against a table of (group, rank) targets, which
-    has at most six rows per quantile per group.
+    has at most two rows per quantile per group.  The group and target
+    tables are broadcast, which suits the intended use: a few groups (the
+    ledger's measures, the four decisions) over any number of values.
     """
     vals = df.select(F.col(group).alias("_g"), F.col(value).alias("_v")).where(
         F.col("_v").isNotNull()
