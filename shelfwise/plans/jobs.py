@@ -82,7 +82,9 @@ def daily_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily ledger with supply, previous stock and inferred sales; saved."""
-    return _commit_and_read(_plan(spark, data_dir).ledger, "sales_ledger")
+    # Committing the lazy plan writes the ledger once; the checkpointed
+    # ledger would be a second copy.
+    return _commit_and_read(_plan(spark, data_dir).ledger_plan, "sales_ledger")
 
 
 def workbook_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
