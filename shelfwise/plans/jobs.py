@@ -376,6 +376,14 @@ def forecast_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     return FC.recursive_horizon(run.model, plan.ledger, days=7)
 
 
+def reorder_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Projected stock-out day per SKU from the seven-day forecast and the latest stock."""
+    plan = _plan(spark, data_dir)
+    run = FC.forecast_sales(plan.features)
+    horizon = FC.recursive_horizon(run.model, plan.ledger, days=7)
+    return FC.stockout_calendar(horizon, REC.latest_stock(plan.ledger))
+
+
 def forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout error of the forest over a grid of depth, bins and feature sampling."""
     return TUNE.tune_forest(_plan(spark, data_dir).features)

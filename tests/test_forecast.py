@@ -81,3 +81,32 @@ def test_horizon_feeds_predictions_back(spark):
     out = FC.recursive_horizon(run.model, history, days=3).collect()
     assert len(out) == 15
     assert {r["step"] for r in out} == {1, 2, 3}
+
+
+def test_stockout_calendar_matches_brute_force(spark):
+    horizon_rows = [
+        ("a", step, day(10 + step), p) for step, p in enumerate([2.0, 3.0, 4.0, 1.0], start=1)
+    ] + [("b", step, day(10 + step), 0.5) for step in range(1, 5)] + [
+        ("c", step, day(10 + step), 1.0) for step in range(1, 5)
+    ]
+    horizon = spark.createDataFrame(horizon_rows, "sku_id STRING, step INT, date DATE, predicted_sales DOUBLE")
+    latest = spark.createDataFrame(
+        [("a", day(10), 5.0), ("b", day(10), 9.0), ("c", day(10), 0.0), ("d", day(9), 3.0)],
+        "sku_id STRING, date DATE, stock DOUBLE",
+    )
+    got = {r["sku_id"]: r for r in FC.stockout_calendar(horizon, latest).collect()}
+    # Brute force: walk each SKU's steps until cumulative sales reach its stock.
+    for sku, _, stock in [(r[0], r[1], r[2]) for r in latest.collect()]:
+        steps = sorted((s, d, p) for k, s, d, p in horizon_rows if k == sku)
+        expected_day, expected_date, total = None, None, 0.0
+        if stock <= 0:
+            expected_day, expected_date = 0, day(10)
+        else:
+            for s, d, p in steps:
+                total += p
+                if total >= stock:
+                    expected_day, expected_date = s, d
+                    break
+        assert got[sku]["days_to_stockout"] == expected_day, sku
+        assert got[sku]["stockout_date"] == expected_date, sku
+    assert got["a"]["horizon_sales"] == 10.0 and got["d"]["horizon_sales"] is None
