@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import disclosure, mixing, quality, simhash
+from shelfwise.llm import disclosure, mixing, quality, simhash, topk_search
 from shelfwise.session import read_table
 
 
@@ -47,3 +47,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mix_sources(read_table(spark, data_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies", "source"
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth one, by exact inner product."""
+    return topk_search.search_top_k(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
