@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import disclosure, mixing, quality, simhash, topk_search
+from shelfwise.llm import disclosure, line_dedup, mixing, quality, simhash, topk_search
 from shelfwise.session import read_table
 
 
@@ -52,3 +52,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest other vectors of every hundredth one, by exact inner product."""
     return topk_search.search_top_k(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how many lines it has and which of them repeat an earlier line."""
+    docs = read_table(spark, data_dir, "documents")
+    lines = F.coalesce(F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1, F.lit(0))
+    removed = F.coalesce("lines", F.array().cast("array<int>"))
+    return docs.select("doc_id", lines.alias("n_lines")).join(line_dedup.repeated_lines(docs), "doc_id", "left").select(
+        "doc_id", "n_lines", F.size(removed).alias("n_removed"), removed.alias("removed_lines")
+    )
