@@ -155,27 +155,39 @@ def flatten(model: GBTClassificationModel) -> FlatTrees:
     return FlatTrees(whole(0), table[:, :, 1], whole(2), whole(3), table[:, :, 4], np.array(model.treeWeights), depth)
 
 
+def describe(docs: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """The ``keep`` columns (default: doc_id) and ``statistics``, an array of numbers, of every row."""
+    keep = keep or ["doc_id"]
+    source = docs.select(*[F.col(c) for c in keep], F.col(text).alias("_counted_text"))
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "_counted_text"):
+                rows = pa.array(list(statistics(part.column("_counted_text"))), pa.list_(pa.float64()))
+                yield pa.record_batch([*part.columns[:-1], rows], [*keep, "statistics"])
+
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema.fields[:-1])
+    return source.mapInArrow(compute, f"{fields}, statistics array<double>")
+
+
 def fit_quality(
-    docs: DataFrame, labels: DataFrame, learn_from: Column, text: str = "text", rounds: int = 24, depth: int = 4
+    described: DataFrame, labels: DataFrame, learn_from: Column, rounds: int = 24, depth: int = 4
 ) -> FlatTrees | float:
-    """Learn ``labels.quality`` (0 or 1) from the documents for which ``learn_from`` holds.
+    """Learn ``labels.quality`` (0 or 1) from the described documents for which ``learn_from`` holds.
 
     All labelled documents are used.  Other labels, NULLs and unlabelled
     documents are left out.  If fewer than two classes remain, the share of 1
     (0.5 if nothing remains) stands in for the model.
     """
-    checkpoint_dir(docs.sparkSession)
-    marked = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").alias("label"))
-    texts = docs.where(learn_from).select("doc_id", F.col(text).alias("text")).join(marked, "doc_id")
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch, "text"):
-                rows = pa.array(list(statistics(part.column("text"))), pa.list_(pa.float64()))
-                yield pa.record_batch([part.column("label").cast(pa.float64()), rows], ["label", "statistics"])
-
-    rows = texts.select("text", "label").mapInArrow(describe, "label double, statistics array<double>")
-    rows = rows.select("label", array_to_vector("statistics").alias("features")).checkpoint()
+    checkpoint_dir(described.sparkSession)
+    marked = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").cast("double").alias("label"))
+    rows = (
+        described.where(learn_from)
+        .select("doc_id", "statistics")
+        .join(marked, "doc_id")
+        .select("label", array_to_vector("statistics").alias("features"))
+        .checkpoint()
+    )
     share, classes = rows.agg(F.avg("label"), F.count_distinct("label")).first()
     if classes < 2:
         return 0.5 if share is None else float(share)
@@ -183,26 +195,25 @@ def fit_quality(
     return flatten(trees.fit(rows))
 
 
-def score_quality(docs: DataFrame, model: FlatTrees | float, text: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """Add ``score`` (0 to 1) to the ``keep`` columns of every row (default: doc_id).
+def score_quality(described: DataFrame, model: FlatTrees | float) -> DataFrame:
+    """Replace ``statistics`` by ``score`` (0 to 1) in every row.
 
     Empty and NULL texts are scored like any other, from statistics that are all 0.
     """
-    keep = keep or ["doc_id"]
-    source = docs.select(*[F.col(c) for c in keep], F.col(text).alias("_scored_text"))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = described.sparkSession.sparkContext.broadcast(model)
+    kept = [f for f in described.schema.fields if f.name != "statistics"]
+    source = described.select(*[f.name for f in kept], "statistics")
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "_scored_text"):
-                fitted = shared.value
-                if isinstance(fitted, float):
-                    score = np.full(part.num_rows, fitted)
-                else:
-                    score = fitted.score(statistics(part.column("_scored_text")))
-                yield pa.record_batch([*part.columns[:-1], pa.array(score)], [*keep, "score"])
-
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema.fields[:-1])
+            fitted, n = shared.value, batch.num_rows
+            if isinstance(fitted, float):
+                score = np.full(n, fitted)
+            else:
+                score = fitted.score(batch.column("statistics").flatten().to_numpy().reshape(n, len(STATISTICS)))
+            yield pa.record_batch([*batch.columns[:-1], pa.array(score)], [*(f.name for f in kept), "score"])
+
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
     return source.mapInArrow(compute, f"{fields}, score double")
 
 

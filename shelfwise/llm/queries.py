@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import disclosure, line_dedup, mixing, quality, simhash, topk_search
-from shelfwise.session import read_table
+from shelfwise.session import checkpoint_dir, read_table
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, learned from the labelled ones that are not held out."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    checkpoint_dir(spark)
+    docs = quality.describe(read_table(spark, data_dir, "documents")).checkpoint()
     model = quality.fit_quality(docs, read_table(spark, data_dir, "labels"), ~quality.held_out(F.col("doc_id")))
     scored = quality.score_quality(docs, model)
     return scored.select(

@@ -28,6 +28,7 @@ def test_held_out_accuracy_and_odd_rows(spark):
     rows = documents(600)
     docs = spark.createDataFrame([(i, t) for i, t, _ in rows] + [(9000, None), (9001, ""), (None, "text"), (0, rows[0][1])], "doc_id long, text string")
     labels = spark.createDataFrame([(i, q, 5) for i, _, q in rows] + [(9000, None, 1), (None, 1, 1), (77, 1, 2)], "doc_id long, quality int, text int")
+    docs = quality.describe(docs)
     model = quality.fit_quality(docs, labels, ~quality.held_out(F.col("doc_id")))
     assert isinstance(model, quality.FlatTrees)
     scored = quality.score_quality(docs, model).withColumn("out", quality.held_out(F.col("doc_id"))).collect()
@@ -39,6 +40,7 @@ def test_held_out_accuracy_and_odd_rows(spark):
 def test_without_labels_or_rows(spark):
     docs = spark.createDataFrame([(1, "text")], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, quality int")
+    docs = quality.describe(docs)
     model = quality.fit_quality(docs, none, F.lit(True))
     assert [r.score for r in quality.score_quality(docs, model).collect()] == [0.5]
     assert quality.score_quality(docs.limit(0), model).count() == 0
