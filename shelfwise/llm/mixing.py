@@ -23,6 +23,7 @@ from shelfwise.operators.ordering import with_running_offset
 WEIGHT_CYCLE = (5, 2, 1)
 SHARE = 1.5
 MOST_COPIES = 2
+SEED = 17
 
 
 def word_count(text: Column) -> Column:
@@ -30,6 +31,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def draw(doc_id: Column, text: Column, seed: int = SEED) -> Column:
+    """64 random bits that depend only on the seed and the row."""
+    return F.xxhash64(F.lit(seed), doc_id, text)
+
+
 def source_targets(
     sizes: DataFrame,
     weights: tuple[float, ...] = WEIGHT_CYCLE,
@@ -74,12 +80,13 @@ def mix_sources(
     source: str = "source",
     id_column: str = "doc_id",
     preference: Column | None = None,
-    seed: int = 17,
+    seed: int = SEED,
     weights: tuple[float, ...] = WEIGHT_CYCLE,
     share: float = SHARE,
     most_copies: int = MOST_COPIES,
 ) -> DataFrame:
-    """Per row: doc_id, size, source, source_size, target and ``copies`` (0 to ``most_copies``).
+    """Per row: doc_id, size, source, source_size, target, ``copies`` (0 to ``most_copies``)
+    and ``draw``, a hash of id and text that tells rows with one id apart.
 
     ``preference`` is a positive number per row that multiplies the odds of
     inclusion, for example a quality score; without it all documents of a
@@ -94,7 +101,7 @@ def mix_sources(
         F.col(source).alias("source"),
         word_count(F.col(text)).alias("size"),
         liking.alias("_liking"),
-        F.xxhash64(F.lit(seed), F.col(id_column), F.col(text)).alias("_draw"),
+        draw(F.col(id_column), F.col(text), seed).alias("_draw"),
     )
     targets = source_targets(
         sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most_copies
@@ -119,4 +126,5 @@ def mix_sources(
         "source_size",
         "target",
         (F.floor("_times") + drawn.cast("int")).cast("int").alias("copies"),
+        F.col("_draw").alias("draw"),
     )

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import disclosure, line_dedup, mixing, quality, simhash, topk_search
+from shelfwise.llm import disclosure, line_dedup, mixing, piece_encoding, quality, simhash, topk_search
 from shelfwise.session import checkpoint_dir, read_table
 
 
@@ -63,3 +65,18 @@ def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", lines.alias("n_lines")).join(line_dedup.repeated_lines(docs), "doc_id", "left").select(
         "doc_id", "n_lines", F.size(removed).alias("n_removed"), removed.alias("removed_lines")
     )
+
+
+def piece_ids(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """The piece ids of every document, and whether decoding them gives the text back."""
+    pieces = piece_encoding.Pieces.load(model_file or default_model())
+    docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    decoded = piece_encoding.decode(piece_encoding.encode(docs, pieces), pieces)
+    return decoded.select(
+        "doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", (F.col("decoded") == F.col("text")).alias("round_trip")
+    )
+
+
+def default_model() -> str:
+    """The piece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
