@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import disclosure, line_dedup, mixing, piece_encoding, quality, simhash, topk_search
+from shelfwise.llm import disclosure, line_dedup, mixing, piece_encoding, quality, simhash, substring_dedup, topk_search
 from shelfwise.session import checkpoint_dir, read_table
 
 
@@ -80,3 +80,12 @@ def piece_ids(spark: SparkSession, data_dir: str, model_file: str | None = None)
 def default_model() -> str:
     """The piece model in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document earlier documents already have, and a digest of the rest."""
+    cut = substring_dedup.remove_repeats(read_table(spark, data_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, r: total + r["end"] - r["start"])
+    return cut.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
