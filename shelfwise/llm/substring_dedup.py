@@ -20,7 +20,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.arrow_text import mix, text_bytes, text_slices
@@ -134,9 +135,7 @@ def repeated_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     text nor make others lose it; rows that share an id don't affect each other.
     """
     checkpoint_dir(docs.sparkSession)
-    source = docs.where("doc_id is not null").select(
-        row_key(text).alias("row_key"), F.col("doc_id").cast("long").alias("doc_id"), F.col(text).alias("text")
-    ).where(F.octet_length("text") >= LENGTH)
+    source = _keyed(docs, text)
     buckets = math.ceil((source.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / BUCKET_BYTES) or 1
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,7 +152,7 @@ def repeated_spans(docs: DataFrame, text: str = "text") -> DataFrame:
         shared = shared_anchors(key, code)
         return pa.table({"row_key": key[shared], "code": code[shared].view(np.int32)})
 
-    found = source.select("row_key", "text").mapInArrow(anchors, "bucket long, keys binary, codes binary")
+    found = source.where("doc_id is not null").select("row_key", "text").mapInArrow(anchors, "bucket long, keys binary, codes binary")
     wanted = found.groupBy("bucket").applyInArrow(common, "row_key long, code int")
     wanted = wanted.groupBy("row_key").agg(F.collect_list("code").alias("codes"))
 
@@ -169,18 +168,19 @@ def repeated_spans(docs: DataFrame, text: str = "text") -> DataFrame:
                 asked |= lists.flatten().to_numpy().view(np.uint32).astype(np.uint64)
                 mine = np.isin((owner.astype(np.uint64) << np.uint64(32)) | (code >> np.uint64(32)), asked)
                 owner, first, end, at, code = owner[mine], first[mine], last[mine] + LENGTH, at[mine], code[mine]
-                doc, key = part.column("doc_id").to_numpy()[owner], part.column("row_key").to_numpy()[owner]
+                doc, key = part.column("doc_id").cast(pa.int64()).to_numpy()[owner], part.column("row_key").to_numpy()[owner]
                 start = first - offsets[owner]
                 for b, (f, e, a, d, k, s) in _by_bucket((code % np.uint64(buckets)).astype(np.int64), first, end, at, doc, key, start):
                     size = e - f
                     inner = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
                     columns = (data[np.repeat(f, size) + inner], size.astype(np.int32), (a - f).astype(np.int32), d, k, s.astype(np.int32))
-                    yield pa.record_batch([pa.array([b]), *[pa.array([c.tobytes()]) for c in columns]], names)
+                    packed = [zstandard.compress(c.tobytes(), 1) for c in columns]
+                    yield pa.record_batch([pa.array([b]), *[pa.array([c]) for c in packed]], names)
 
     def sort_bucket(table: pa.Table) -> pa.Table:
         kinds = (np.uint8, np.int32, np.int32, np.int64, np.int64, np.int32)
         text, size, anchor, doc, key, start = (
-            np.frombuffer(b"".join(table.column(n).to_pylist()), kind) for n, kind in zip(names[1:], kinds)
+            np.frombuffer(b"".join(map(zstandard.decompress, table.column(n).to_pylist())), kind) for n, kind in zip(names[1:], kinds)
         )
         end = np.cumsum(size, dtype=np.int64)
         begin = end - size
@@ -212,11 +212,16 @@ def repeated_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     return spans.groupBy("row_key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
 
-def row_key(text: str = "text"):
+def row_key(text: str = "text") -> Column:
     """Tells rows apart, also those that share an id."""
     return F.xxhash64("doc_id", text)
 
 
+def _keyed(docs: DataFrame, text: str) -> DataFrame:
+    """The one form in which texts are shuffled, so that Spark reuses the exchange for both joins."""
+    return docs.select(row_key(text).alias("row_key"), "doc_id", F.coalesce(F.col(text), F.lit("")).alias("text"))
+
+
 def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     """(doc_id, kept, n_bytes, removed) of every row.
 
@@ -224,8 +229,7 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     a character.  ``removed`` lists the maximal removed byte ranges.  NULL texts
     are empty; texts under ``LENGTH`` bytes stay whole.
     """
-    keyed = docs.select("doc_id", F.coalesce(F.col(text), F.lit("")).alias("text"), row_key(text).alias("row_key"))
-    source = keyed.join(repeated_spans(docs, text), "row_key", "left").select("doc_id", "text", "spans")
+    source = _keyed(docs, text).join(repeated_spans(docs, text), "row_key", "left").select("doc_id", "text", "spans")
     kind = source.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
