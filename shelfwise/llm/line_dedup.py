@@ -8,8 +8,8 @@ one (position), and if a 64-bit parity sketch doesn't already show too many
 differing words; the candidate's full word sets then decide.
 
 Equal lines are folded into one class first.  A line needs one similar earlier
-line to go, so each is first checked against the earliest candidates of its
-words only, and just the lines left undecided against all of them.
+line to go, so each is first checked against the few earliest candidates of its
+words, and just the lines left undecided against all of them.
 """
 
 from __future__ import annotations
@@ -22,12 +22,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.arrow_text import IS_SPACE, mix, runs, span_hashes, text_bytes, text_slices
-from shelfwise.session import checkpoint_dir
+from shelfwise.session import checkpoint_dir, fresh_dir
 
 SIMILARITY = 0.8
 #: Word frequencies are counted in a table of this fixed size; words may share an entry.
 _ENTRIES = 1 << 22
 _SEGMENT = 1 << 16
+#: Partners a line is checked against for each shared word before all others are looked at.
+_FIRST_PARTNERS = 3
 _LEVEL_BITS = np.uint64(59)
 
 
@@ -128,47 +130,82 @@ def _classes(docs: DataFrame, levels, similarity: float) -> DataFrame:
     return docs.mapInArrow(compute, schema)
 
 
-def _candidates(classes: DataFrame, similarity: float, first_only: bool) -> DataFrame:
-    """(later, earlier) pairs of line sets that pass all filters, for the classes that are ``open``.
+def _candidates(classes: DataFrame, similarity: float, most: int | None) -> DataFrame:
+    """Pairs (later, earlier) of lines, each a (doc_id, line), that pass all filters, for ``open`` classes.
 
-    With ``first_only`` each line gets at most one partner for each shared word, the earliest.
+    With ``most`` each line gets at most so many partners for each shared word,
+    the earliest, and ``more`` says whether that may have left some out.
     """
-    rows = classes.select(
-        "line_set", "first.doc_id", "first.line", "size", "parity", "open",
-        F.explode(F.arrays_zip("words", "positions")).alias("at"),
-    ).select(F.col("at.words").alias("word"), "line_set", "doc_id", "line", "size", F.col("at.positions").alias("position"), "parity", "open")
+    # Few narrow columns, as every line is sent once for each of its words.
+    rows = classes.select("first", "size", "parity", "open", F.explode(F.arrays_zip("words", "positions")).alias("at")).select(
+        F.col("at.words").alias("word"),
+        F.col("first.doc_id").alias("doc_id"),
+        (F.col("first.line") * 2 + F.col("open").cast("int")).cast("long").alias("line_open"),
+        (F.shiftleft(F.col("size").cast("long"), 32) + F.col("at.positions")).alias("size_position"),
+        "parity",
+    )
+    names = ["later_doc", "later_line", "earlier_doc", "earlier_line", "more"]
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [[c.to_numpy(zero_copy_only=False) for c in b.columns] for b in batches if b.num_rows]
+        parts = [[c.to_numpy() for c in b.columns] for b in batches if b.num_rows]
         if not parts:
             return
         columns = [np.concatenate(x) for x in zip(*parts)]
-        order = np.lexsort((columns[3], columns[2], columns[0]))
-        word = columns[0][order]
+        order = np.lexsort((columns[2], columns[1], columns[0]))
+        word, doc, line_open, both, parity = (c[order] for c in columns)
+        line, open_, size, position = line_open >> 1, line_open & 1, both >> 32, both & 0xFFFFFFFF
         begin = np.searchsorted(word, word, "left")
-        line_set, _, _, size, position, parity, open_ = (c[order] for c in columns[1:])
-        later = np.flatnonzero(open_ & (begin < np.arange(len(word))))
+        later = np.flatnonzero((open_ == 1) & (begin < np.arange(len(word))))
+        found = np.zeros(len(word), np.int32)
         step = 0
         while len(later):
             earlier = begin[later] + step
-            both = size[later] + size[earlier]
-            need = np.ceil(similarity / (1 + similarity) * both - 1e-9)
+            total = size[later] + size[earlier]
+            need = np.ceil(similarity / (1 + similarity) * total - 1e-9)
             fits = np.minimum(size[later] - position[later], size[earlier] - position[earlier]) >= need
-            fits &= np.bitwise_count((parity[later] ^ parity[earlier]).view(np.uint64)) <= both - 2 * need
-            fits &= np.minimum(size[later], size[earlier]) >= need
-            if fits.any():
-                yield pa.record_batch([pa.array(line_set[later[fits]]), pa.array(line_set[earlier[fits]])], ["later", "earlier"])
+            fits &= np.bitwise_count((parity[later] ^ parity[earlier]).view(np.uint64)) <= total - 2 * need
+            x, y = later[fits], earlier[fits]
+            found[x] += 1
+            if len(x):
+                more = found[x] == most if most else np.zeros(len(x), bool)
+                yield pa.record_batch([pa.array(c) for c in (doc[x], line[x], doc[y], line[y], more)], names)
             step += 1
             going = begin[later] + step < later
-            later = later[going & ~fits if first_only else going]
+            later = later[going & (found[later] < most) if most else going]
+
+    pairs = rows.repartition("word").mapInArrow(
+        pair, "later_doc long, later_line long, earlier_doc long, earlier_line long, more boolean"
+    )
+    return pairs.groupBy(*names[:4]).agg(F.max("more").alias("more"))
+
+
+def _only_likely(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Drop most documents whose id is not in ``ids`` before their texts are shuffled.
+
+    A table of fixed size with one bit per hashed id is sent to all tasks; a
+    document passes if its bit is set.  The join that follows is exact.
+    """
+    bits = 1 << 23
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(bits)).cast("int")
+    table = np.zeros(bits, bool)
+    used = ids.select(bit.alias("bit")).distinct()
+    for row in used.groupBy(F.shiftright("bit", 15)).agg(F.collect_list("bit").alias("set")).toLocalIterator():
+        table[row.set] = True
+    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(table))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column("bit").to_numpy()
+            passes = (shared.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1
+            yield batch.filter(pa.array(passes.astype(bool))).select(["doc_id", "text"])
 
-    return rows.repartition("word").mapInArrow(pair, "later long, earlier long").distinct()
+    return docs.select("doc_id", "text", bit.alias("bit")).mapInArrow(pick, "doc_id long, text string")
 
 
-def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, levels, similarity: float) -> DataFrame:
-    """``later`` of the pairs whose full word sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("later", "earlier")).alias("line_set")).distinct()
-    places = wanted.join(classes, "line_set").groupBy("first.doc_id").agg(F.collect_set("first.line").alias("lines"))
+def _verified(pairs: DataFrame, docs: DataFrame, levels, similarity: float) -> DataFrame:
+    """(doc_id, line) of the later lines whose full word sets are similar enough to the earlier ones."""
+    ends = F.array(*[F.struct(F.col(f"{k}_doc").alias("doc_id"), F.col(f"{k}_line").alias("line")) for k in ("later", "earlier")])
+    places = pairs.select(F.explode(ends).alias("at")).groupBy("at.doc_id").agg(F.collect_set("at.line").alias("lines"))
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,17 +213,20 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, levels, sim
                 text, line, first, size, word = _line_sets(part.column("text"), levels.value)
                 asked = {(i, n) for i, lines in enumerate(part.column("lines").to_pylist()) for n in lines}
                 picked = [k for k, at in enumerate(zip(text.tolist(), line.tolist())) if at in asked]
-                total = np.add.reduceat(mix(word), first) if len(first) else first.astype(np.uint64)
-                keys = mix(total + size.astype(np.uint64)).view(np.int64)
                 words = [word[first[k] : first[k] + size[k]].view(np.int64) for k in picked]
-                yield pa.record_batch([pa.array(keys[picked]), pa.array(words, pa.list_(pa.int64()))], ["line_set", "words"])
+                yield pa.record_batch(
+                    [part.column("doc_id").take(pa.array(text[picked])), pa.array(line[picked]), pa.array(words, pa.list_(pa.int64()))],
+                    ["doc_id", "line", "words"],
+                )
 
-    sets = docs.join(places, "doc_id").select("text", "lines").mapInArrow(compute, "line_set long, words array<long>")
-    sets = sets.dropDuplicates(["line_set"]).checkpoint()
-    side = lambda name: sets.select(F.col("line_set").alias(name), F.col("words").alias(f"{name}_words"))
+    sets = _only_likely(docs, places).join(places, "doc_id").select("doc_id", "text", "lines").mapInArrow(
+        compute, "doc_id long, line long, words array<long>"
+    ).dropDuplicates(["doc_id", "line"]).checkpoint()
+    side = lambda k: sets.select(F.col("doc_id").alias(f"{k}_doc"), F.col("line").alias(f"{k}_line"), F.col("words").alias(f"{k}_words"))
     common = F.size(F.array_intersect("later_words", "earlier_words"))
     similar = common >= similarity * (F.size("later_words") + F.size("earlier_words") - common) - 1e-9
-    return pairs.join(side("later"), "later").join(side("earlier"), "earlier").where(similar).select("later").distinct()
+    joined = pairs.join(side("later"), ["later_doc", "later_line"]).join(side("earlier"), ["earlier_doc", "earlier_line"])
+    return joined.where(similar).select(F.col("later_doc").alias("doc_id"), F.col("later_line").alias("line")).distinct()
 
 
 def repeated_lines(docs: DataFrame, text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -200,22 +240,29 @@ def repeated_lines(docs: DataFrame, text: str = "text", similarity: float = SIMI
     other is removed from neither.
     """
     spark: SparkSession = docs.sparkSession
-    checkpoint_dir(spark)
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
     levels = spark.sparkContext.broadcast(word_frequencies(source))
-    lines = _classes(source, levels, similarity)
+    # Stored by column: the word lists are read once, the places and keys again at the end.
+    stored = fresh_dir(checkpoint_dir(spark), "lines")
+    _classes(source, levels, similarity).write.parquet(stored)
+    lines = spark.read.parquet(stored)
     classes = lines.groupBy("line_set").agg(
         F.min(F.struct("doc_id", "line")).alias("first"),
         *[F.any_value(c).alias(c) for c in ("size", "parity", "words", "positions")],
-    ).withColumn("open", F.lit(True)).checkpoint()
-    pairs = _candidates(classes, similarity, first_only=True).checkpoint()
-    near = _verified(pairs, classes, source, levels, similarity).checkpoint()
-    undecided = pairs.select("later").distinct().join(near, "later", "left_anti").withColumnRenamed("later", "line_set").checkpoint()
+    )
+    pairs = _candidates(classes.withColumn("open", F.lit(True)), similarity, _FIRST_PARTNERS).checkpoint()
+    near = _verified(pairs, source, levels, similarity).checkpoint()
+    later = pairs.where("more").select(F.col("later_doc").alias("doc_id"), F.col("later_line").alias("line")).distinct()
+    undecided = later.join(near, ["doc_id", "line"], "left_anti").checkpoint()
     if not undecided.isEmpty():
-        marked = classes.drop("open").join(undecided.withColumn("open", F.lit(True)), "line_set", "left").fillna(False, ["open"])
-        others = _candidates(marked, similarity, first_only=False).join(pairs, ["later", "earlier"], "left_anti").checkpoint()
-        near = near.union(_verified(others, classes, source, levels, similarity)).checkpoint()
-    verdicts = classes.select("line_set", "first").join(near.withColumnRenamed("later", "line_set").withColumn("near", F.lit(True)), "line_set", "left")
+        place = undecided.select(F.struct("doc_id", F.col("line").cast("int").alias("line")).alias("first"), F.lit(True).alias("open"))
+        marked = classes.join(place, "first", "left").fillna(False, ["open"])
+        others = _candidates(marked, similarity, None).join(pairs.drop("more"), pairs.columns[:4], "left_anti").checkpoint()
+        near = near.union(_verified(others, source, levels, similarity)).checkpoint()
+    firsts = lines.groupBy("line_set").agg(F.min(F.struct("doc_id", "line")).alias("first"))
+    verdicts = firsts.join(
+        near.select(F.struct("doc_id", F.col("line").cast("int").alias("line")).alias("first"), F.lit(True).alias("near")), "first", "left"
+    )
     gone = F.col("near").isNotNull() | (F.struct("doc_id", "line") != F.col("first"))
     return (
         lines.select("doc_id", "line", "line_set").join(verdicts, "line_set").where(gone)
