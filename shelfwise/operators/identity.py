@@ -1,11 +1,8 @@
 """One product kept under several codes: SKUs linked through shared names.
 
 SKUs and product names form a bipartite graph (an edge per name a SKU is
-read with).  Its connected components are found with iterative min-label
-propagation plus shortcutting (each SKU adopts the label of its label), a
-standard distributed connected-components scheme: every round is two
-aggregations and a few joins over the edge table, and the label table is
-checkpointed each round so that lineage stays one round deep.
+read with).  Its connected components are found by repeated contraction, see
+:mod:`shelfwise.operators.components`.
 """
 
 from __future__ import annotations
@@ -13,59 +10,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.components import connected_components
 from shelfwise.session import checkpoint_dir
 
-MAX_ROUNDS = 200
-
 
 def sku_name_edges(readings: DataFrame) -> DataFrame:
     """Distinct (sku_id, product) pairs with a known product name."""
     return readings.where(F.col("product").isNotNull()).select("sku_id", "product").distinct()
 
 
-def component_labels(skus: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def component_labels(skus: DataFrame, edges: DataFrame) -> DataFrame:
     """(sku_id, label): label = the smallest sku_id in the SKU's component.
 
-    Stops when a round changes no label; raises if ``max_rounds`` is hit,
-    rather than returning an unfinished answer.
+    SKUs and names are both nodes, so a name that many SKUs share is one node
+    with many edges, not a group of pairs.
     """
-    spark = skus.sparkSession
-    checkpoint_dir(spark)
-    labels = skus.select("sku_id", F.col("sku_id").alias("label")).checkpoint(eager=True)
-    edges = edges.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        name_min = (
-            edges.join(labels, "sku_id")
-            .groupBy("product")
-            .agg(F.min("label").alias("name_label"))
-        )
-        via_names = (
-            edges.join(name_min, "product")
-            .groupBy("sku_id")
-            .agg(F.min("name_label").alias("cand"))
-        )
-        step = labels.join(via_names, "sku_id", "left").select(
-            "sku_id", F.least("label", F.coalesce("cand", "label")).alias("label")
-        )
-        # Shortcut: jump to the label of the label.
-        parent = step.select(F.col("sku_id").alias("_p"), F.col("label").alias("_pl"))
-        jumped = step.join(parent, step["label"] == parent["_p"], "left").select(
-            "sku_id", F.least("label", F.coalesce("_pl", "label")).alias("label")
-        ).checkpoint(eager=True)
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "sku_id")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    sku, name = F.concat(F.lit("s"), F.col("sku_id")), F.concat(F.lit("n"), F.col("product"))
+    roots = connected_components(edges.select(sku.alias("a"), name.alias("b")))
+    placed = skus.join(roots, sku == F.col("node"), "left").select("sku_id", F.coalesce("root", sku).alias("root")).checkpoint()
+    lowest = placed.groupBy("root").agg(F.min("sku_id").alias("label"))
+    return placed.join(lowest, "root").select("sku_id", "label").checkpoint()
 
 
-def product_identity_groups(readings: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def product_identity_groups(readings: DataFrame) -> DataFrame:
     """Per SKU: its group (smallest SKU of the component) and the group's size.
 
     A SKU read only with a NULL product is its own group with no names.
@@ -75,7 +42,7 @@ def product_identity_groups(readings: DataFrame, max_rounds: int = MAX_ROUNDS) -
     pairs = readings.select("sku_id", "product").distinct().checkpoint(eager=True)
     skus = pairs.select("sku_id").distinct()
     edges = pairs.where(F.col("product").isNotNull())
-    labels = component_labels(skus, edges, max_rounds)
+    labels = component_labels(skus, edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_skus"))
     names = (
         edges.join(labels, "sku_id")
