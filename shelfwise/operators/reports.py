@@ -50,7 +50,7 @@ def ledger_describe(ledger: DataFrame, measures: list[str] | None = None) -> Dat
     stats = describe_by(long, "measure", "value")
     present = ledger.sparkSession.createDataFrame([(m,) for m in measures], "measure string")
     # Every measure gets a row, even over an empty ledger.
-    return present.join(stats, "measure", "left").select("measure", *STAT_COLUMNS)
+    return present.join(stats, "measure", "left").select("measure", *STAT_COLUMNS).fillna(0, ["count"])
 
 
 def velocity_counts(classes: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from shelfwise.functions.rules import DEFAULT_TARGET_DAYS
 from shelfwise.operators import ledger as L
 from shelfwise.operators import readings as R
 from shelfwise.operators import recommendations as REC
-from shelfwise.session import InventoryTables, checkpoint_dir, read_inventory_tables
+from shelfwise.session import InventoryTables, checkpoint_dir, fresh_dir, read_inventory_tables
 from shelfwise.sources import workbooks as WB
 
 
@@ -70,9 +70,10 @@ class InventoryPlan:
 
     @cached_property
     def ledger(self) -> DataFrame:
-        """The ledger, computed once and read back from the checkpoint folder."""
-        checkpoint_dir(self.spark)
-        return self.ledger_plan.checkpoint(eager=True)
+        """The ledger for several readers: stored once as Parquet, so that each reads only its columns."""
+        path = fresh_dir(checkpoint_dir(self.spark), "ledger")
+        self.ledger_plan.write.parquet(path)
+        return self.spark.read.parquet(path)
 
     @cached_property
     def features(self) -> DataFrame:

@@ -121,7 +121,7 @@ def baseline_recommendations_by_sku(spark: SparkSession, data_dir: str) -> DataF
 
 def latest_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each SKU's latest date, product and stock."""
-    return REC.latest_stock(_plan(spark, data_dir).ledger)
+    return REC.latest_stock(_plan(spark, data_dir).ledger_plan)
 
 
 def latest_date_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,7 +222,7 @@ def top_order_difference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row profile of the ledger."""
-    return REP.ledger_profile(_plan(spark, data_dir).ledger)
+    return REP.ledger_profile(_plan(spark, data_dir).ledger_plan)
 
 
 def ledger_describe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,7 +238,7 @@ def lost_supply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clipped_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger rows whose inferred sales were clipped to zero."""
-    return REP.clipped_sales(_plan(spark, data_dir).ledger)
+    return REP.clipped_sales(_plan(spark, data_dir).ledger_plan)
 
 
 def sku_renames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,22 +264,22 @@ def late_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger rows following a gap of two or more days."""
-    return REP.snapshot_gaps(_plan(spark, data_dir).ledger)
+    return REP.snapshot_gaps(_plan(spark, data_dir).ledger_plan)
 
 
 def stockout_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per SKU share of counted days out of stock."""
-    return REP.stockout_days(_plan(spark, data_dir).ledger)
+    return REP.stockout_days(_plan(spark, data_dir).ledger_plan)
 
 
 def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per SKU stock balance and the increase that clipping hid."""
-    return REP.ledger_reconciliation(_plan(spark, data_dir).ledger)
+    return REP.ledger_reconciliation(_plan(spark, data_dir).ledger_plan)
 
 
 def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warehouse-wide totals per ledger date."""
-    return REP.daily_totals(_plan(spark, data_dir).ledger)
+    return REP.daily_totals(_plan(spark, data_dir).ledger_plan)
 
 
 # -- till feed -------------------------------------------------------------------
@@ -293,7 +293,7 @@ def recorded_sales_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inferred against till-reported sales per SKU and day."""
     plan = _plan(spark, data_dir)
-    return TILL.sales_reconciliation(plan.ledger, TILL.recorded_sales_daily(plan.tables.sales_feed))
+    return TILL.sales_reconciliation(plan.ledger_plan, TILL.recorded_sales_daily(plan.tables.sales_feed))
 
 
 # -- approximate and graph reports -------------------------------------------------
@@ -301,7 +301,7 @@ def sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_ledger_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles of stock, supply and sales."""
-    return APPROX.approx_ledger_quantiles(_plan(spark, data_dir).ledger)
+    return APPROX.approx_ledger_quantiles(_plan(spark, data_dir).ledger_plan)
 
 
 def approx_distinct_skus_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -403,7 +403,7 @@ def recorded_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ledger as CSV with a byte-order mark and read it back."""
-    ledger = _plan(spark, data_dir).ledger
+    ledger = _plan(spark, data_dir).ledger_plan
     path = CSV.write_csv(ledger, output_root(spark), "ledger_csv", bom=True)
     return CSV.read_csv(spark, path, SCHEMAS.LEDGER)
 

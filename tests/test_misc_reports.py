@@ -86,3 +86,23 @@ def test_duplicates_ignore_row_numbers_but_not_order(spark):
              (6, 1, ["x", "1"]), (6, 2, ["y", None]), (6, 2, ["y", None])]  # a copied line
     got = [(r["first_path"], r["paths"], r["files"], r["rows"]) for r in duplicate_workbooks(wb, sheet_rows(spark, lines), sheet_rows(spark, [])).collect()]
     assert got == [("raw/supplies/a (2).xlsx", ["raw/supplies/a (2).xlsx", "raw/supplies/a.xlsx", "raw/supplies/e.xlsx"], 3, 2)]
+
+
+def test_a_long_chain_of_linked_products_is_one_group(spark):
+    from shelfwise.operators.identity import product_identity_groups
+
+    # Made-up SKUs: the smallest at one end, the rest descending, one shared name each.
+    order = [0, *range(299, 0, -1)]
+    links = [(f"{order[i + d]:04d}", f"name {i}") for i in range(299) for d in (0, 1)]
+    readings = spark.createDataFrame([*links, ("9999", None)], "sku_id string, product string")
+    groups = {(r.group_id, r.group_skus, r.group_names) for r in product_identity_groups(readings).collect()}
+    assert groups == {("0000", 300, 299), ("9999", 1, 0)}
+
+
+def test_csv_round_trip_keeps_control_characters(spark, tmp_path):
+    from shelfwise.sources.csv_files import read_csv, write_csv
+
+    rows = [("\x1fx", " y "), ("x\x01", None), ("", "\tz")]
+    table = spark.createDataFrame(rows, "a string, b string")
+    back = read_csv(spark, write_csv(table, str(tmp_path), "t", bom=False), table.schema)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
