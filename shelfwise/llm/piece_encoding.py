@@ -24,12 +24,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from shelfwise.session import checkpoint_dir
+from shelfwise.llm.arrow_text import text_slices
+from shelfwise.session import checkpoint_dir, fresh_dir
 
 MARK = "▁"
 #: Longer words are rare; the model's own encoder takes them, as their lattice grows with the square of their length.
 LATTICE_CHARS = 48
 BLOCK_BYTES = 32 << 20
+#: Different words a task holds before it passes them on.
+_MOST_WORDS = 400_000
 _UNKNOWN_SCORE = -1e6
 
 
@@ -146,7 +149,6 @@ def encode(docs: DataFrame, pieces: Pieces, text: str = "text") -> DataFrame:
     NULL and empty texts have no pieces.  Repeated rows are each encoded.
     """
     spark: SparkSession = docs.sparkSession
-    checkpoint_dir(spark)
     size = docs.agg(F.sum(F.octet_length(F.col(text)))).first()[0] or 0
     blocks = math.ceil(size / BLOCK_BYTES) or 1
     # Rows without an own id are dealt out by their text.
@@ -155,23 +157,23 @@ def encode(docs: DataFrame, pieces: Pieces, text: str = "text") -> DataFrame:
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[int, set[str]] = {}
-        held = 0
         for batch in batches:
-            for block, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                seen.setdefault(block, set()).update(pattern.findall(marked(value)))
-            held += batch.num_rows
-            if held > 20_000:
-                yield from _rows(seen)
-                seen, held = {}, 0
+            for part in text_slices(batch, text):
+                for block, value in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+                    seen.setdefault(block, set()).update(pattern.findall(marked(value)))
+                if sum(map(len, seen.values())) > _MOST_WORDS:
+                    yield from _rows(seen)
+                    seen = {}
         yield from _rows(seen)
 
     def _rows(seen: dict[int, set[str]]) -> Iterator[pa.RecordBatch]:
         for block, found in seen.items():
             yield pa.record_batch([pa.array([block] * len(found), pa.int32()), pa.array(list(found), pa.string())], ["_block", "word"])
 
-    used = placed.select("_block", text).mapInArrow(list_words, "_block int, word string").where(
-        F.length("word") <= LATTICE_CHARS
-    ).distinct().checkpoint()
+    stored = fresh_dir(checkpoint_dir(spark), "words")
+    words = placed.select("_block", text).mapInArrow(list_words, "_block int, word string")
+    words.where(F.length("word") <= LATTICE_CHARS).distinct().write.parquet(stored)
+    used = spark.read.parquet(stored)
     encoded = encode_words(used.select("word").distinct(), pieces)
     lookup = used.join(encoded, "word").select("_block", "word", "ids")
     schema = StructType([*docs.schema.fields, StructField("piece_ids", ArrayType(IntegerType()))])
