@@ -1,25 +1,28 @@
 """SentencePiece encoding and decoding with a relational lattice of words.
 
-Texts are cut into words before every run of white space marks, where no piece
-can reach across.  For each different word, its substrings are joined to the
-piece table; the matches are the edges of the word's lattice.  A fold over the
-edges finds the segmentation: the best path (Viterbi) for models that score
-pieces by probability, or the model's merges in order of rank for byte-pair
-models, whose scores are ranks and can't be added up.
-
-Documents are grouped into blocks, and each block gets the encoded words that
-occur in it, so that frequent words are not sent once per occurrence.
+Texts are cut wherever no piece of the model holds the two characters side by
+side, so that no piece can reach across.  For each different word so cut out,
+its substrings are joined to the piece table; the matches are the edges of the
+word's lattice.  A fold over the edges finds the segmentation: the best path
+(Viterbi) for models that score pieces by probability, or the model's merges in
+order of rank for byte-pair models, whose scores are ranks and can't be added up.
+
+Stretches of neighbouring documents form blocks, and each block gets the encoded
+words that occur in it, so that a word is sent once per block and not once per
+occurrence.  Documents travel packed and compressed.
 """
 
 from __future__ import annotations
 
-import math
-import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
@@ -30,9 +33,9 @@ from shelfwise.session import checkpoint_dir, fresh_dir
 MARK = "▁"
 #: Longer words are rare; the model's own encoder takes them, as their lattice grows with the square of their length.
 LATTICE_CHARS = 48
-BLOCK_BYTES = 32 << 20
-#: Different words a task holds before it passes them on.
-_MOST_WORDS = 400_000
+#: Text in a block; a longer text has a block of its own.
+BLOCK_BYTES = 8 << 20
+_DECODED_ROWS = 500
 _UNKNOWN_SCORE = -1e6
 
 
@@ -54,39 +57,75 @@ class Pieces:
         ids = range(reader.get_piece_size())
         special = lambda i: reader.is_control(i) or reader.is_unknown(i) or reader.is_byte(i) or reader.is_unused(i)
         normal = tuple((reader.id_to_piece(i), i, reader.get_score(i)) for i in ids if not special(i))
-        if any(MARK in piece.lstrip(MARK) for piece, _, _ in normal):
-            raise ValueError("pieces that reach over white space are not supported")
         first_byte = next((i for i in ids if reader.is_byte(i)), None)
         return cls(model, normal, first_byte, reader.unk_id(), all(s == int(s) for _, _, s in normal))
 
-    def words(self) -> re.Pattern:
-        """A word with the marks before it; a line feed stands alone unless a longer piece holds one."""
-        alone = "" if any("\n" in p and len(p) > 1 for p, _, _ in self.normal) else "\n"
-        return re.compile(f"{alone}|{MARK}*[^{MARK}{alone}]+|{MARK}+" if alone else f"{MARK}*[^{MARK}]+|{MARK}+")
+    def cutter(self) -> Callable[[str | None], list[str]]:
+        """A function that cuts a text into words: the parts between which no piece can reach."""
+        letters = sorted({c for piece, _, _ in self.normal if len(piece) > 1 for c in piece})
+        number = np.zeros(0x110000, np.uint16)
+        number[[ord(c) for c in letters]] = np.arange(1, len(letters) + 1)
+        together = np.zeros((len(letters) + 1, len(letters) + 1), bool)
+        pairs = {pair for piece, _, _ in self.normal for pair in zip(piece, piece[1:])}
+        for a, b in pairs:
+            together[number[ord(a)], number[ord(b)]] = True
+
+        def cut(text: str | None) -> list[str]:
+            if not text:
+                return []
+            seen = MARK + text.replace(" ", MARK)  # as the model sees it
+            at = number[np.frombuffer(seen.encode("utf-32-le"), np.uint32)]
+            borders = [0, *(np.flatnonzero(~together[at[:-1], at[1:]]) + 1).tolist(), len(seen)]
+            return [seen[a:b] for a, b in zip(borders, borders[1:])]
+
+        return cut
+
+    def speller(self) -> Callable[[pa.ListArray], pa.Array]:
+        """A function that gives the texts that lists of ids spell."""
+        spelled = {i: piece.replace(MARK, " ").encode() for piece, i, _ in self.normal}
+        if self.bytes_from is not None:
+            spelled |= {self.bytes_from + b: bytes([b]) for b in range(256)}
+        table = pa.array([spelled.get(i, b"") for i in range(max(spelled) + 1)], pa.binary())
+
+        def spell(lists: pa.ListArray) -> pa.Array:
+            first, last = lists.offsets[0].as_py(), lists.offsets[-1].as_py()
+            parts = table.take(lists.values.slice(first, last - first))
+            texts = pc.binary_join(pa.ListArray.from_arrays(pc.subtract(lists.offsets, first), parts), b"")
+            return pa.array([(value or b"")[1:].decode(errors="replace") for value in texts.to_pylist()], pa.string())
+
+        return spell
 
 
-def marked(text: str | None) -> str:
-    """The text as the model sees it: a mark in front and for every space; empty stays empty."""
-    return MARK + text.replace(" ", MARK) if text else ""
+def _merge_fold(length: Column, edges: Column) -> Column:
+    """Borders left after all merges: always the best-ranked piece over one border, the leftmost of equals.
 
+    The borders are the bits of a long, as a word has at most ``LATTICE_CHARS`` characters.
+    """
+    bit = lambda at: F.call_function("shiftleft", F.lit(1).cast("long"), at)
+    done = F.lit(1 << 62)
 
-def _merge_fold(length: Column, edges: Column) -> Column:
-    """Borders left after all merges: always the best-ranked piece over one border, the leftmost of equals."""
-
-    def step(borders: Column, _: Column) -> Column:
-        place = lambda at: F.array_position(borders, at)
-        open_ = F.filter(edges, lambda e: (place(e["start"]) > 0) & (place(e["end"]) == place(e["start"]) + 2))
-        best = F.array_max(F.transform(open_, lambda e: F.struct(e["score"], (-e["start"]).alias("left"))))
-        # A lambda binds the best edge once; used as a plain expression it would be searched for each time.
-        merged = F.transform(
-            F.array(best),
-            lambda b: F.when(b.isNull(), borders).otherwise(
-                F.array_remove(borders, F.get(borders, place(-b["left"]).cast("int")))
-            ),
-        )
-        return F.get(merged, F.lit(0))
+    def merges(edge: Column) -> Column:
+        start, end = edge["start"], edge["end"]
+        return F.struct((-edge["score"]).alias("rank"), start, (bit(start) + bit(end)).alias("ends"), (bit(end) - bit(start + 1)).alias("inner"))
+
+    def step(ranked: Column) -> Callable[[Column, Column], Column]:
+        def merge(borders: Column, _: Column) -> Column:
+            joins = lambda m: (borders.bitwiseAND(m["ends"]) == m["ends"]) & (F.bit_count(borders.bitwiseAND(m["inner"])) == 1)
+            inner = F.get(F.filter(ranked, joins), F.lit(0))["inner"]
+            return F.when(borders >= done, borders).otherwise(F.coalesce(borders.bitwiseAND(F.bitwise_not(inner)), borders + done))
 
-    return F.aggregate(F.sequence(F.lit(1), length), F.sequence(F.lit(0), length), step)
+        return merge
+
+    merged = _once(
+        F.sort_array(F.transform(F.filter(edges, lambda e: e["end"] - e["start"] > 1), merges)),
+        lambda ranked: F.aggregate(F.sequence(F.lit(1), length), bit(length + 1) - 1, step(ranked)),
+    )
+    return _once(merged, lambda borders: F.filter(F.sequence(F.lit(0), length), lambda at: F.getbit(borders, at) == 1))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once; put in as an expression, it would be for every use."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def _best_path_fold(length: Column, edges: Column) -> Column:
@@ -121,6 +160,7 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
     edges = (
         spans.withColumn("piece", F.substring(F.col("word"), F.col("start") + 1, F.col("end") - F.col("start")))
         .join(F.broadcast(table), "piece", "left")  # as many rows as the model has pieces
+        .where("id is not null or end = 1")  # a row is left of words without any piece
         .groupBy("word")
         .agg(F.collect_list(F.when(F.col("id").isNotNull(), F.struct("start", "end", "score", "id"))).alias("edges"))
     )
@@ -128,7 +168,7 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
     cut = edges.withColumn("borders", fold(size, F.col("edges")))
 
     def ids_of(start: Column, end: Column) -> Column:
-        known = F.filter("edges", lambda e: (e["start"] == start) & (e["end"] == end))
+        known = F.get(F.filter("edges", lambda e: (e["start"] == start) & (e["end"] == end)), F.lit(0))["id"]
         if pieces.bytes_from is None:
             rest = F.array(F.lit(pieces.unknown))
         else:
@@ -137,62 +177,114 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
                 F.sequence(F.lit(1), F.length(digits), F.lit(2)),
                 lambda at: F.conv(F.substring(digits, at, F.lit(2)), 16, 10).cast("int") + pieces.bytes_from,
             )
-        return F.when(F.size(known) > 0, F.array(F.get(known, F.lit(0))["id"])).otherwise(rest)
+        return _once(known, lambda piece: F.when(piece.isNotNull(), F.array(piece)).otherwise(rest))
 
     segments = F.arrays_zip(F.slice("borders", 1, F.size("borders") - 1).alias("a"), F.slice("borders", 2, F.size("borders")).alias("b"))
     return cut.select("word", F.flatten(F.transform(segments, lambda s: ids_of(s["a"], s["b"]))).alias("ids"))
 
 
-def encode(docs: DataFrame, pieces: Pieces, text: str = "text") -> DataFrame:
+def _blocks(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Slices of a task's rows, each with the number of its block."""
+    block, size = TaskContext.get().partitionId() << 32, 0
+    for batch in batches:
+        for part in text_slices(batch, text):
+            length = pc.sum(pc.binary_length(part.column(text))).as_py() or 0
+            if size and size + length > BLOCK_BYTES:
+                block, size = block + 1, 0
+            size += length
+            yield block, part
+
+
+def _pack(batch: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema) as stream:
+        stream.write_batch(batch)
+    return zstandard.compress(sink.getvalue(), 3)
+
+
+def _unpack(packed: bytes) -> pa.Table:
+    return pa.ipc.open_stream(zstandard.decompress(packed)).read_all()
+
+
+def encode(docs: DataFrame, pieces: Pieces, text: str = "text", decoded: str | None = None) -> DataFrame:
     """All columns of ``docs`` and ``piece_ids``, the ids the model gives the text.
 
+    ``decoded`` names a further column for the text that the ids spell, as
+    :func:`decode` gives it, without sending the ids to another Python process.
     NULL and empty texts have no pieces.  Repeated rows are each encoded.
+    ``docs`` is read twice and should be a stored table: words that turn up in
+    another block at the second reading are encoded one by one, which is slow.
     """
     spark: SparkSession = docs.sparkSession
-    size = docs.agg(F.sum(F.octet_length(F.col(text)))).first()[0] or 0
-    blocks = math.ceil(size / BLOCK_BYTES) or 1
-    # Rows without an own id are dealt out by their text.
-    placed = docs.withColumn("_block", F.pmod(F.xxhash64(text), F.lit(blocks)).cast("int"))
-    pattern = pieces.words()
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[int, set[str]] = {}
-        for batch in batches:
-            for part in text_slices(batch, text):
-                for block, value in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    seen.setdefault(block, set()).update(pattern.findall(marked(value)))
-                if sum(map(len, seen.values())) > _MOST_WORDS:
-                    yield from _rows(seen)
-                    seen = {}
-        yield from _rows(seen)
-
-    def _rows(seen: dict[int, set[str]]) -> Iterator[pa.RecordBatch]:
-        for block, found in seen.items():
-            yield pa.record_batch([pa.array([block] * len(found), pa.int32()), pa.array(list(found), pa.string())], ["_block", "word"])
+        cut, current, found = pieces.cutter(), None, set()
+
+        def rows() -> pa.RecordBatch:
+            words = [w for w in found if len(w) <= LATTICE_CHARS]
+            return pa.record_batch([pa.array([current] * len(words), pa.int64()), pa.array(words, pa.string())], ["block", "word"])
+
+        for block, part in _blocks(batches, text):
+            if block != current:
+                yield rows()
+                current, found = block, set()
+            for value in part.column(text).to_pylist():
+                found.update(cut(value))
+        yield rows()
 
     stored = fresh_dir(checkpoint_dir(spark), "words")
-    words = placed.select("_block", text).mapInArrow(list_words, "_block int, word string")
-    words.where(F.length("word") <= LATTICE_CHARS).distinct().write.parquet(stored)
+    docs.select(text).mapInArrow(list_words, "block long, word string").write.parquet(stored)
     used = spark.read.parquet(stored)
     encoded = encode_words(used.select("word").distinct(), pieces)
-    lookup = used.join(encoded, "word").select("_block", "word", "ids")
-    schema = StructType([*docs.schema.fields, StructField("piece_ids", ArrayType(IntegerType()))])
-    names = schema.names
-
-    def assemble(texts: pa.Table, table: pa.Table) -> pa.Table:
-        known = dict(zip(table.column("word").to_pylist(), table.column("ids").to_pylist()))
-        reader = sentencepiece.SentencePieceProcessor(model_proto=pieces.model)
-        feed = len(reader.encode("\n"))
 
-        def ids(word: str) -> list[int]:
-            if word not in known:  # a long one, encoded behind a line feed so that no mark is put in front
-                known[word] = reader.encode("\n" + word.replace(MARK, " "))[feed:]
-            return known[word]
-
-        rows = [[i for word in pattern.findall(marked(t)) for i in ids(word)] for t in texts.column(text).to_pylist()]
-        return texts.drop_columns(["_block"]).append_column("piece_ids", pa.array(rows, pa.list_(pa.int32()))).select(names)
+    def pack_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.sort_by("block")
+            block = batch.column("block").to_numpy()
+            first = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1]))) if len(block) else []
+            packed = [_pack(batch.slice(a, b - a).select(["word", "ids"])) for a, b in zip(first, [*first[1:], len(block)])]
+            yield pa.record_batch([pa.array(block[first]), pa.array(packed, pa.binary())], ["block", "packed"])
+
+    def pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, part in _blocks(batches, text):
+            yield pa.record_batch([pa.array([block], pa.int64()), pa.array([_pack(part)], pa.binary())], ["block", "packed"])
+
+    class Known(dict):
+        """The ids of words as bytes; the model's encoder adds those that have had no lattice."""
+
+        reader = None
+
+        def __missing__(self, word: str) -> bytes:
+            self.reader = self.reader or sentencepiece.SentencePieceProcessor(model_proto=pieces.model)
+            # Behind a line feed no mark is put in front.
+            ids = self.reader.encode("\n" + word.replace(MARK, " "))[len(self.reader.encode("\n")) :]
+            self[word] = np.array(ids, np.int32).tobytes()
+            return self[word]
+
+    def assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
+        cut, known, spell = pieces.cutter(), Known(), pieces.speller()
+        for packed in words.column("packed").to_pylist():
+            table = _unpack(packed).combine_chunks()
+            lists = table.column("ids").chunk(0)
+            ids, ends = lists.flatten().to_numpy().tobytes(), np.cumsum(lists.value_lengths().to_numpy()) * 4
+            known.update(zip(table.column("word").to_pylist(), (ids[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist()))))
+        done = []
+        for packed in texts.column("packed").to_pylist():
+            table = _unpack(packed)
+            rows = [b"".join(map(known.__getitem__, cut(value))) for value in table.column(text).to_pylist()]
+            offsets = np.cumsum([0, *(len(row) // 4 for row in rows)]).astype(np.int32)
+            ids = pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(rows), np.int32)))
+            table = table.append_column("piece_ids", ids)
+            done.append(table.append_column(decoded, spell(ids)) if decoded else table)
+        return pa.concat_tables(done) if done else empty
 
-    return placed.groupBy("_block").cogroup(lookup.groupBy("_block")).applyInArrow(assemble, schema)
+    schema = StructType([*docs.schema.fields, StructField("piece_ids", ArrayType(IntegerType()))])
+    if decoded:
+        schema = schema.add(decoded, StringType())
+    empty = spark.createDataFrame([], schema).toArrow()
+    lookup = used.join(encoded, "word").select("block", "word", "ids").mapInArrow(pack_words, "block long, packed binary")
+    packed = docs.mapInArrow(pack_texts, "block long, packed binary")
+    return packed.groupBy("block").cogroup(lookup.groupBy("block")).applyInArrow(assemble, schema)
 
 
 def decode(encoded: DataFrame, pieces: Pieces, ids: str = "piece_ids", into: str = "decoded") -> DataFrame:
@@ -201,11 +293,10 @@ def decode(encoded: DataFrame, pieces: Pieces, ids: str = "piece_ids", into: str
     names = encoded.columns
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelled = {i: piece.replace(MARK, " ").encode() for piece, i, _ in pieces.normal}
-        if pieces.bytes_from is not None:
-            spelled |= {pieces.bytes_from + b: bytes([b]) for b in range(256)}
+        spell_ids = pieces.speller()
         for batch in batches:
-            out = [b"".join(spelled.get(i, b"") for i in row or [])[1:].decode(errors="replace") for row in batch.column(ids).to_pylist()]
-            yield pa.record_batch([*batch.columns, pa.array(out, pa.string())], [*names, into])
+            for start in range(0, batch.num_rows, _DECODED_ROWS):
+                part = batch.slice(start, _DECODED_ROWS)
+                yield pa.record_batch([*part.columns, spell_ids(part.column(ids))], [*names, into])
 
     return encoded.mapInArrow(spell, schema)

@@ -71,7 +71,7 @@ def piece_ids(spark: SparkSession, data_dir: str, model_file: str | None = None)
     """The piece ids of every document, and whether decoding them gives the text back."""
     pieces = piece_encoding.Pieces.load(model_file or default_model())
     docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    decoded = piece_encoding.decode(piece_encoding.encode(docs, pieces), pieces)
+    decoded = piece_encoding.encode(docs, pieces, decoded="decoded")
     return decoded.select(
         "doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", (F.col("decoded") == F.col("text")).alias("round_trip")
     )

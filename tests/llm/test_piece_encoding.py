@@ -25,9 +25,20 @@ def test_same_ids_as_the_model_and_exact_round_trip(spark):
     for r in got:
         assert r.decoded == (r.text or "")
         assert r.piece_ids == reader.encode(r.text or ""), r.text[:60]
+    checked = pe.encode(docs, pieces, decoded="back").collect()
+    assert sorted((r.doc_id, r.back) for r in checked) == [(i, t or "") for i, t in enumerate(TEXTS)]
     assert pe.encode(docs.limit(0), pieces).count() == 0
 
 
+@pytest.mark.skipif(not os.path.exists(MODEL), reason="TOKENIZER_DIR holds no piece model")
+def test_parts_join_to_the_text_and_no_piece_crosses_them():
+    cut = pe.Pieces.load(MODEL).cutter()
+    assert cut("one two.\n three") == ["▁one", "▁two", ".", "\n", "▁three"]
+    assert cut(None) == cut("") == []
+    for text in TEXTS:
+        assert "".join(cut(text)) == (pe.MARK + text.replace(" ", pe.MARK) if text else "")
+
+
 def test_best_path_matches_all_paths(spark):
     normal = tuple((p, i, -s) for i, (p, s) in enumerate({"a": 2.1, "b": 2.3, "ab": 3.9, "ba": 2.2, "aba": 5.5, "bb": 4.9}.items()))
     pieces = pe.Pieces(b"", normal, None, 99, False)
