@@ -21,21 +21,15 @@ DISTINCT_RSD = 0.01
 
 
 def approx_ledger_quantiles(ledger: DataFrame, measures: list[str] | None = None) -> DataFrame:
-    """Approximate quantiles of each measure; each is an actual value of it."""
+    """Approximate quantiles of each measure; each is an actual value of it, or NULL if there is none."""
     measures = measures or APPROX_MEASURES
-    long = ledger.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"))
-                    for m in measures
-                ]
-            )
-        ).alias("m")
-    ).select("m.measure", "m.value")
     qs = list(LEDGER_QUANTILES.values())
-    agg = long.groupBy("measure").agg(
-        F.percentile_approx("value", qs, QUANTILE_ACCURACY).alias("q")
+    # One row even over an empty ledger, so that every measure is reported.
+    wide = ledger.agg(
+        *[F.percentile_approx(F.col(m).cast("double"), qs, QUANTILE_ACCURACY).alias(m) for m in measures]
+    )
+    agg = wide.select(
+        F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("q")) for m in measures]))
     )
     return agg.select(
         "measure", *[F.col("q")[i].alias(name) for i, name in enumerate(LEDGER_QUANTILES)]

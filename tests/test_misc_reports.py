@@ -106,3 +106,11 @@ def test_csv_round_trip_keeps_control_characters(spark, tmp_path):
     table = spark.createDataFrame(rows, "a string, b string")
     back = read_csv(spark, write_csv(table, str(tmp_path), "t", bom=False), table.schema)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_approximate_quantiles_report_every_measure(spark):
+    ledger = spark.createDataFrame([(i, 2 * i, None) for i in range(1, 102)], "stock int, supply int, sales int")
+    got = {r.measure: (r.p05, r.p50, r.p95) for r in APPROX.approx_ledger_quantiles(ledger).collect()}
+    assert got == {"stock": (6, 51, 96), "supply": (12, 102, 192), "sales": (None, None, None)}
+    empty = APPROX.approx_ledger_quantiles(ledger.limit(0)).collect()
+    assert sorted((r.measure, r.p50) for r in empty) == [("sales", None), ("stock", None), ("supply", None)]
