@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from shelfwise.llm.arrow_text import text_slices
-from shelfwise.session import checkpoint_dir, fresh_dir
 
 MARK = "▁"
 #: Longer words are rare; the model's own encoder takes them, as their lattice grows with the square of their length.
@@ -232,10 +231,11 @@ def encode(docs: DataFrame, pieces: Pieces, text: str = "text", decoded: str | N
                 found.update(cut(value))
         yield rows()
 
-    stored = fresh_dir(checkpoint_dir(spark), "words")
-    docs.select(text).mapInArrow(list_words, "block long, word string").write.parquet(stored)
-    used = spark.read.parquet(stored)
-    encoded = encode_words(used.select("word").distinct(), pieces)
+    # Dealt out by word once: the encoder and the join read the same shuffle.  The test of
+    # "first" is always true; it keeps the encoder's side from asking for other columns.
+    used = docs.select(text).mapInArrow(list_words, "block long, word string").repartition("word")
+    different = used.groupBy("word").agg(F.min("block").alias("first")).where("first is not null").select("word")
+    encoded = encode_words(different, pieces)
 
     def pack_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
