@@ -26,6 +26,9 @@ EVENING_WORD = "вечер"
 DATE_IN_NAME = r"([0-9]{2}\.[0-9]{2}\.[0-9]{4})"
 DATE_FORMAT = "dd.MM.yyyy"
 
+# The warehouse section's number, after an underscore and a Cyrillic 'с'.
+SECTION_IN_NAME = r"_с([0-9]+)"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -37,6 +40,11 @@ def file_date(name: Column | str) -> Column:
     return F.try_to_date(text, DATE_FORMAT)
 
 
+def section(name: Column | str) -> Column:
+    """The section's number as text with its leading zeros; NULL if the name has none."""
+    return F.nullif(F.regexp_extract(_col(name), SECTION_IN_NAME, 1), F.lit(""))
+
+
 def time_of_day(name: Column | str) -> Column:
     """'morning', 'evening' or 'unknown' from the lower-cased file name."""
     lowered = F.lower(_col(name))

@@ -38,8 +38,8 @@ def sku_history() -> Window:
     return Window.partitionBy("sku_id").orderBy("date")
 
 
-def daily_snapshot(readings_with_position: DataFrame) -> DataFrame:
-    """One reading per (date, sku_id): evening over morning over unknown.
+def daily_snapshot(readings_with_position: DataFrame, *by: str) -> DataFrame:
+    """One reading per (date, sku_id), and ``by`` if given: evening over morning over unknown.
 
     Among readings of equal priority the one loaded last (greatest position)
     wins; values are never summed.  ``max_by`` is an ordinary aggregate, so
@@ -50,9 +50,9 @@ def daily_snapshot(readings_with_position: DataFrame) -> DataFrame:
         F.struct(snapshot_priority("time_of_day"), F.col("pos")),
     )
     return (
-        readings_with_position.groupBy("date", "sku_id")
+        readings_with_position.groupBy(*by, "date", "sku_id")
         .agg(best.alias("r"))
-        .select("date", "sku_id", "r.time_of_day", "r.product", "r.stock")
+        .select(*by, "date", "sku_id", "r.time_of_day", "r.product", "r.stock")
     )
 
 

@@ -38,13 +38,15 @@ def stock_lines(workbooks: DataFrame, stock_rows: DataFrame) -> DataFrame:
     ).where(F.col("date").isNotNull() & F.col("sku_id").isNotNull())
 
 
-def readings_from_lines(lines: DataFrame) -> DataFrame:
+def readings_from_lines(lines: DataFrame, *by: str) -> DataFrame:
     """Distinct readings, each with the position of its first occurrence.
 
+    ``by`` names further columns that keep readings apart.
+
     The deduplicating aggregate runs partially before its shuffle, so a SKU
     that fills a large share of all lines does not concentrate in one task.
     """
-    return lines.groupBy(*READING_COLUMNS).agg(F.min("pos").alias("pos"))
+    return lines.groupBy(*by, *READING_COLUMNS).agg(F.min("pos").alias("pos"))
 
 
 def stock_readings_with_position(workbooks: DataFrame, stock_rows: DataFrame) -> DataFrame:

@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.ledger import LEDGER_COLUMNS, sku_history
+from shelfwise.functions.filenames import section
+from shelfwise.operators.ledger import LEDGER_COLUMNS, daily_snapshot, sku_history
 from shelfwise.operators.ordering import describe_by, with_running_offset
+from shelfwise.operators.readings import readings_from_lines
 from shelfwise.operators.recommendations import latest_stock
 from shelfwise.sources.workbooks import validation_report
 
@@ -185,6 +187,19 @@ def ledger_reconciliation(ledger: DataFrame) -> DataFrame:
     )
 
 
+def section_stock(stock_lines: DataFrame) -> DataFrame:
+    """Stock on hand per warehouse section and day, in units.
+
+    Every section has a snapshot of its own, so a SKU kept in several sections
+    counts in each.  Files whose name has no section count as one, NULL.
+    """
+    lines = stock_lines.withColumn("section", section(F.substring_index("pos.path", "/", -1)))
+    snapshot = daily_snapshot(readings_from_lines(lines, "section"), "section")
+    return snapshot.groupBy("section", "date").agg(
+        F.count(F.lit(1)).alias("skus"), F.sum("stock").alias("stock_on_hand")
+    )
+
+
 def daily_totals(ledger: DataFrame) -> DataFrame:
     """Warehouse-wide totals per ledger date."""
     tod = F.col("time_of_day")

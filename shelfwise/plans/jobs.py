@@ -282,6 +282,12 @@ def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return REP.daily_totals(_plan(spark, data_dir).ledger_plan)
 
 
+def stock_value_by_section(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock on hand per warehouse section and day."""
+    tables = _plan(spark, data_dir).tables
+    return REP.section_stock(R.stock_lines(tables.workbooks, tables.stock_rows))
+
+
 # -- till feed -------------------------------------------------------------------
 
 

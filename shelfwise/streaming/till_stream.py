@@ -1,12 +1,11 @@
 """Structured Streaming of the till feed into daily units per SKU.
 
 Entries recorded more than ``max_days_late`` days after their sale day are
-not counted (they are tallied separately).  Resent entries (equal in every
-column but entry_id) are dropped by a watermarked deduplication: a resend
-carries the same recorded_at, so its state can be evicted once the
-watermark has passed that time.  The daily aggregation runs in update mode,
-and each micro-batch's changed (date, sku_id) totals are committed as that
-batch's upserts; readers take each key's latest batch.
+not counted (they are tallied separately).  Each micro-batch commits its
+counted entries and then recomputes the (date, sku_id) totals they touch from
+all committed entries of those days.  Resent entries (equal in every column but
+entry_id) count once however late the resend arrives, and the stream itself
+keeps no state.  Readers take each key's latest batch.
 """
 
 from __future__ import annotations
@@ -22,12 +21,11 @@ FEED_SCHEMA = (
     "entry_id BIGINT, sku_id STRING, sold_on DATE, units DOUBLE, channel STRING, "
     "recorded_at TIMESTAMP_NTZ"
 )
+ENTRIES = "counted_entries"
 TOTALS = "recorded_totals"
 LATE = "late_entries"
 
 DEFAULT_MAX_DAYS_LATE = 3
-# How far recorded_at may run out of order in the feed before dedup state is dropped.
-DEDUP_WATERMARK = "1 day"
 
 
 def on_time(max_days_late: int = DEFAULT_MAX_DAYS_LATE):
@@ -36,15 +34,16 @@ def on_time(max_days_late: int = DEFAULT_MAX_DAYS_LATE):
     return F.col("recorded_at") < deadline
 
 
-def daily_units_stream(feed: DataFrame, max_days_late: int = DEFAULT_MAX_DAYS_LATE) -> DataFrame:
-    """Streaming daily units per (date, sku_id) over entries counted in time."""
-    counted = (
-        feed.where(on_time(max_days_late))
-        .withColumn("_event", F.col("recorded_at").cast("timestamp"))
-        .withWatermark("_event", DEDUP_WATERMARK)
-        .dropDuplicates([*TILL.FEED_COLUMNS, "_event"])
-    )
-    return TILL.daily_units(TILL.clean_entries(counted.select(*TILL.FEED_COLUMNS)))
+def changed_totals(batch: DataFrame, entries: DataFrame) -> DataFrame:
+    """Daily units of the (date, sku_id) keys in ``batch``, over all ``entries``.
+
+    Only the days between the batch's first and last are read.
+    """
+    first, last = batch.agg(F.min("sold_on"), F.max("sold_on")).first()
+    touched = TILL.clean_entries(batch).select("date", "sku_id").distinct()
+    of_days = entries.where(F.col("sold_on").between(F.lit(first), F.lit(last)))
+    counted = TILL.clean_entries(TILL.distinct_entries(of_days))
+    return TILL.daily_units(counted.join(touched, ["date", "sku_id"], "left_semi"))
 
 
 def start_till_stream(
@@ -66,9 +65,14 @@ def start_till_stream(
         )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        commit_table(
-            batch.select("*", F.lit(batch_id).alias("batch_id")), root, f"{TOTALS}/batch-{batch_id:012d}"
-        )
+        session = batch.sparkSession
+        name = f"batch-{batch_id:012d}"
+        # Sorted by day, so that later batches skip the row groups of other days.
+        counted = TILL.distinct_entries(batch).sortWithinPartitions("sold_on")
+        new = session.read.parquet(commit_table(counted, root, f"{ENTRIES}/{name}"))
+        entries = session.read.parquet(*[path for _, path in committed_tables(session, root, ENTRIES + "/")])
+        totals = changed_totals(new, entries)
+        commit_table(totals.select("*", F.lit(batch_id).alias("batch_id")), root, f"{TOTALS}/{name}")
 
     def tally(batch: DataFrame, batch_id: int) -> None:
         commit_table(
@@ -76,8 +80,9 @@ def start_till_stream(
         )
 
     totals = (
-        daily_units_stream(source(), max_days_late)
-        .writeStream.outputMode("update")
+        source()
+        .where(on_time(max_days_late))
+        .writeStream
         .foreachBatch(upsert)
         .option("checkpointLocation", f"{checkpoint_location.rstrip('/')}/totals")
         .trigger(availableNow=True)

@@ -8,9 +8,10 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from shelfwise.operators import approx as APPROX
+from shelfwise.operators import readings, reports
 from shelfwise.operators.identity import product_identity_groups
 from shelfwise.sources import csv_files as CSV
-from tests.builders import day
+from tests.builders import day, sheet_rows, workbooks
 
 
 def test_approx_quantiles_within_rank_error(spark):
@@ -114,3 +115,12 @@ def test_approximate_quantiles_report_every_measure(spark):
     assert got == {"stock": (6, 51, 96), "supply": (12, 102, 192), "sales": (None, None, None)}
     empty = APPROX.approx_ledger_quantiles(ledger.limit(0)).collect()
     assert sorted((r.measure, r.p50) for r in empty) == [("sales", None), ("stock", None), ("supply", None)]
+
+
+def test_every_section_has_its_own_snapshot(spark):
+    header = ["sku_id", "product", "qty"]
+    names = ["остатки_утро_01.01.2024_с007", "остатки_вечер_01.01.2024_с007 (2)", "остатки_вечер_01.01.2024_с08", "остатки_вечер_01.01.2024"]
+    files = workbooks(spark, [(n, f"raw/stocks/{name}.xlsx", header) for n, name in enumerate(names)])
+    lines = sheet_rows(spark, [(0, 1, ["a", "A", "9"]), (0, 2, ["b", "B", "1"]), (1, 1, ["a", "A", "5"]), (2, 1, ["a", "A", "5"]), (3, 1, ["a", "A", "2"])])
+    got = {tuple(r) for r in reports.section_stock(readings.stock_lines(files, lines)).drop("date").collect()}
+    assert got == {("007", 2, 6.0), ("08", 1, 5.0), (None, 1, 2.0)}
