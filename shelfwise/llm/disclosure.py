@@ -5,7 +5,8 @@ found by pattern.  Indirect ones are found by information theory: over all
 lines of the corpus, a term reveals an identifier if its pointwise mutual
 information with it, log(p(term, id) / (p(term) p(id))), reaches a share of the
 identifier's own information -log p(id).  At a share of 1 the term would occur
-nowhere but beside that identifier.  Such terms are masked along with it.
+nowhere but beside that identifier.  Such terms are marked wherever they occur,
+in documents without the identifier too.
 
 The patterns take whole runs of characters possessively and start only where a
 run or the previous match ends, which finds the same matches as the plain
@@ -17,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.session import checkpoint_dir
+
 KINDS = ("email", "ip", "card", "phone", "term")
 PATTERNS = {
     "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -28,13 +31,15 @@ TERM = r"\p{L}{3,}+"
 #: A term is judged only if it stands beside the identifier on this many lines, two of them different.
 LEAST_TOGETHER = 3
 DISCLOSURE = 0.95
+#: Longs in the table of hashed terms that keeps most other terms out of the shuffle.
+_SLOTS = 1 << 17
 _SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
-def _matches(text: Column, pattern: str) -> Column:
+def _matches(text: Column, pattern: str | Column) -> Column:
     """All matches as (start, end, value) in code points, from the texts between and of the matches."""
     gaps = F.transform(F.split(text, pattern, -1), lambda gap: F.length(gap))
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    found = F.regexp_extract_all(text, pattern if isinstance(pattern, Column) else F.lit(pattern), F.lit(0))
     start = lambda done, gap: F.coalesce(F.element_at(done, -1)["end"], F.lit(0)) + gap
     return F.aggregate(
         F.arrays_zip(gaps.alias("gap"), found.alias("value")),
@@ -160,31 +165,58 @@ def revealing_terms(
     )
 
 
+def _only_likely(forms: DataFrame, terms: DataFrame) -> DataFrame:
+    """Drop most rows whose ``term`` is not in ``terms``; the join that follows is exact.
+
+    One bit per hashed term, in a single row of fixed size that all tasks get.
+    """
+    hashed = F.xxhash64("term")
+    slot, bit = F.pmod(hashed, F.lit(_SLOTS)).cast("int"), F.shiftrightunsigned(hashed, 58).cast("int")
+    used = terms.select(slot.alias("slot"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("bits"))
+    every = terms.sparkSession.range(_SLOTS).select(F.col("id").cast("int").alias("slot"), F.lit(0).cast("long").alias("bits"))
+    slots = used.union(every).groupBy("slot").agg(F.bit_or("bits").alias("bits"))
+    table = slots.agg(F.sort_array(F.collect_list(F.struct("slot", "bits"))).alias("all")).select(F.col("all.bits").alias("table"))
+    return forms.join(F.broadcast(table), F.getbit(F.get("table", slot), bit) == 1, "left_semi")
+
+
+def _occurrences(found: DataFrame, terms: DataFrame) -> DataFrame:
+    """(doc_id, text_key, forms): the spellings in which each text has any of the terms."""
+    spelled = F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))
+    forms = found.select("doc_id", F.xxhash64("text").alias("text_key"), F.explode(spelled).alias("form"))
+    likely = _only_likely(forms.withColumn("term", F.lower("form")), terms)
+    return likely.join(terms, "term", "left_semi").groupBy("doc_id", "text_key").agg(F.collect_set("form").alias("forms"))
+
+
 def find_personal_data(
     docs: DataFrame, text: str = "text", id_column: str = "doc_id", threshold: float = DISCLOSURE
 ) -> DataFrame:
-    """Every row with its identifiers by kind and, as ``term``, the spans of terms that reveal them.
+    """Every row with its identifiers by kind and, as ``term``, the spans of terms that reveal one.
 
     Columns: doc_id, text, email, ip, card, phone, term; each of the last five
     is an array of (start, end, value) with code point positions, ordered by
-    start.  NULL and empty texts have no spans.  Repeated rows each get theirs.
+    start.  A term that reveals an identifier is marked at each of its places in
+    all rows, except inside direct identifiers.  NULL and empty texts have no
+    spans.  Repeated rows each get theirs.
     """
+    checkpoint_dir(docs.sparkSession)
     found = find_identifiers(docs, text, id_column)
-    beside = _beside(found)
-    pairs = revealing_terms(docs, beside, text, threshold)
-    spans = (
-        beside.join(pairs, ["identifier", "term"], "left_semi")
-        .groupBy("doc_id", "text_key")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end", F.col("term").alias("value")))).alias("term"))
-    )
+    terms = revealing_terms(docs, _beside(found), text, threshold).select("term").distinct().checkpoint()
     keyed = found.withColumn("text_key", F.xxhash64("text"))
     joined = keyed.alias("f").join(
-        spans.alias("s"),
+        _occurrences(found, terms).alias("s"),
         F.col("f.doc_id").eqNullSafe(F.col("s.doc_id")) & (F.col("f.text_key") == F.col("s.text_key")),
         "left",
     )
+    # Whole runs of letters only, as TERM takes them.
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join("forms", "|"), F.lit(r")(?!\p{L})"))
+    direct = F.concat(*KINDS[:-1])
+    free = F.filter(
+        _matches(F.col("text"), pattern),
+        lambda m: ~F.exists(direct, lambda d: (d["start"] < m["end"]) & (d["end"] > m["start"])),
+    )
+    spans = F.transform(free, lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), F.lower(m["value"]).alias("value")))
     return joined.select(
-        "f.doc_id", "f.text", *KINDS[:-1], F.coalesce(F.col("term"), F.array().cast(_SPANS)).alias("term")
+        "f.doc_id", "f.text", *KINDS[:-1], F.when(F.col("forms").isNotNull(), spans).otherwise(F.array().cast(_SPANS)).alias("term")
     )
 
 

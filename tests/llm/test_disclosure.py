@@ -62,5 +62,17 @@ def test_terms_that_reveal_an_identifier(spark):
     assert clean[10] == rows[4][1]
 
 
+def test_revealing_terms_are_marked_wherever_they_occur(spark):
+    rows = [(i, f"Report {i} by Quillfeather, mail q@example.org for the {w}\nSigned: QUILLFEATHER") for i, w in enumerate(["sun", "moon", "rain", "wind"])]
+    rows += [(10 + i, f"the report number {i}\nby someone for the record") for i in range(300)]
+    rows += [(5, "é𝄞 Ask Quillfeather, not Quillfeathers or quillfeather@example.com"), (None, "quillfeather")]
+    found = disclosure.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), threshold=0.8)
+    clean = {r.doc_id: r.text for r in disclosure.sanitise(found).collect()}
+    assert clean[0].endswith("\nSigned: ")
+    assert clean[5] == "é𝄞 Ask , not Quillfeathers or [EMAIL]"
+    assert clean[None] == ""
+    assert clean[10] == rows[4][1]
+
+
 def test_empty_table(spark):
     assert disclosure.find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
