@@ -3,11 +3,17 @@
 Direct identifiers (mail and network addresses, card and phone numbers) are
 found by pattern.  Indirect ones are found by information theory: over all
 lines of the corpus, a term reveals an identifier if its pointwise mutual
-information with it, log(p(term, id) / (p(term) p(id))), reaches a share of the
+information with it, log(p(id | term) / p(id)), reaches a share of the
 identifier's own information -log p(id).  At a share of 1 the term would occur
 nowhere but beside that identifier.  Such terms are marked wherever they occur,
 in documents without the identifier too.
 
+"Beside" is judged twice: on the identifier's own line, and within a window that
+adds the lines above and below it.  The window holds more lines, so p(id) is
+higher there and the term needs more evidence.  p(id | term) is smoothed, as if
+the term had also been seen half a line away from the identifier: so rare
+identifiers are judged too, and a term seen once counts for less than one seen often.
+
 The patterns take whole runs of characters possessively and start only where a
 run or the previous match ends, which finds the same matches as the plain
 patterns but in time linear in the text.
@@ -28,8 +34,10 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 TERM = r"\p{L}{3,}+"
-#: A term is judged only if it stands beside the identifier on this many lines, two of them different.
-LEAST_TOGETHER = 3
+#: Lines without the identifier that are added to each term's own.
+SMOOTHING = 0.5
+#: Lines above and below an identifier that its window takes in.
+NEIGHBOURS = 1
 DISCLOSURE = 0.95
 #: Longs in the table of hashed terms that keeps most other terms out of the shuffle.
 _SLOTS = 1 << 17
@@ -97,72 +105,85 @@ def find_identifiers(docs: DataFrame, text: str = "text", id_column: str = "doc_
     )
 
 
-def _with_kind(kind: str) -> Column:
-    return F.transform(
-        kind,
-        lambda m: F.struct(
-            F.lit(kind).alias("kind"),
-            m["start"].alias("start"),
-            m["end"].alias("end"),
-            F.lower(m["value"]).alias("value"),
+def _replaced(text: Column, spans: Column) -> Column:
+    """The text with each (start, -end, mask) span, in order, replaced by its mask; overlapping later ones are skipped."""
+    return F.aggregate(
+        spans,
+        F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
+        lambda acc, m: F.when(m["start"] < acc["at"], acc).otherwise(
+            F.struct(
+                (-m["end"]).alias("at"),
+                F.concat(acc["out"], F.substring(text, acc["at"] + 1, m["start"] - acc["at"]), m["mask"]).alias("out"),
+            )
         ),
+        lambda acc: F.concat(acc["out"], F.substring(text, acc["at"] + 1, F.length(text))),
     )
 
 
-def _beside(found: DataFrame) -> DataFrame:
-    """One row per identifier and term on the same line: doc_id, text_key, identifier, line, term span."""
-    # All direct identifiers of a row in one array, with their kind.
-    tagged = [_with_kind(kind) for kind in KINDS[:-1]]
-    hits = (
-        found.where(sum(F.size(k) for k in KINDS[:-1]) > 0)
-        .withColumn("direct", F.concat(*tagged))
-        .select("doc_id", F.xxhash64("text").alias("text_key"), "text", "direct", F.explode("direct").alias("hit"))
+def _masked(kind: str, mask: str) -> Column:
+    return F.transform(
+        kind, lambda m: F.struct(m["start"].alias("start"), (-m["end"]).alias("end"), F.lit(mask).alias("mask"))
     )
-    left = F.substring_index(F.substring(F.col("text"), F.lit(1), F.col("hit.start")), "\n", -1)
-    right = F.substring_index(F.substring(F.col("text"), F.col("hit.end") + 1, F.length("text")), "\n", 1)
-    lines = hits.select(
-        "doc_id", "text_key", "direct",
-        F.struct("hit.kind", "hit.value").alias("identifier"),
-        (F.col("hit.start") - F.length(left)).alias("line_start"),
-        F.concat(left, F.substring(F.col("text"), F.col("hit.start") + 1, F.col("hit.end") - F.col("hit.start")), right).alias("line"),
+
+
+def _line_terms(found: DataFrame) -> DataFrame:
+    """``found`` with ``lines``: for each line its different terms, those inside direct identifiers left out."""
+    direct = F.array_sort(F.concat(*[_masked(kind, " ") for kind in KINDS[:-1]]))
+    bare = F.when(F.size(direct) > 0, _replaced(F.col("text"), direct)).otherwise(F.col("text"))
+    terms = lambda line: F.array_distinct(F.regexp_extract_all(line, F.lit(TERM), F.lit(0)))
+    return found.withColumn("lines", F.transform(F.split(F.lower(bare), "\n"), terms))
+
+
+def _beside(found: DataFrame) -> DataFrame:
+    """(scope, identifier, terms): one row per identifier and line of its scope.
+
+    Scope 0 is the lines that hold the identifier, scope ``NEIGHBOURS`` also those around them.
+    """
+    line = lambda m: F.size(F.split(F.substring(F.col("text"), F.lit(1), m["start"]), "\n"))
+
+    def places(kind: str) -> Column:
+        return F.transform(
+            kind, lambda m: F.struct(F.lit(kind).alias("kind"), F.lower(m["value"]).alias("value"), line(m).alias("line"))
+        )
+
+    hits = _line_terms(found.where(sum(F.size(k) for k in KINDS[:-1]) > 0)).select(
+        "lines", F.array_distinct(F.concat(*[places(kind) for kind in KINDS[:-1]])).alias("hits")
     )
-    terms = lines.select("*", F.explode(_matches(F.col("line"), TERM)).alias("at")).select(
-        "doc_id", "text_key", "direct", "identifier", "line_start",
-        F.xxhash64("line").alias("line_key"),
-        F.lower("at.value").alias("term"),
-        (F.col("line_start") + F.col("at.start")).alias("start"),
-        (F.col("line_start") + F.col("at.end")).alias("end"),
+    at = lambda hit, scope, away: F.struct(
+        F.lit(scope).alias("scope"), F.struct(hit["kind"], hit["value"]).alias("identifier"), (hit["line"] + away).alias("line")
     )
-    free = ~F.exists("direct", lambda d: (d["start"] < F.col("end")) & (d["end"] > F.col("start")))
-    return terms.where(free).drop("direct")
+    moved = lambda scope, away: F.transform("hits", lambda hit: at(hit, scope, away))
+    around = [moved(NEIGHBOURS, away) for away in range(-NEIGHBOURS, NEIGHBOURS + 1)]
+    scopes = F.array_distinct(F.concat(moved(0, 0), *around))
+    inside = F.filter(scopes, lambda s: s["line"].between(1, F.size("lines")))
+    rows = F.transform(inside, lambda s: F.struct(s["scope"], s["identifier"], F.element_at("lines", s["line"]).alias("terms")))
+    return hits.select(F.inline(rows).alias("scope", "identifier", "terms"))
 
 
-def revealing_terms(
-    docs: DataFrame, beside: DataFrame, text: str = "text", threshold: float = DISCLOSURE, least: int = LEAST_TOGETHER
-) -> DataFrame:
-    """(identifier, term) pairs whose mutual information reaches the disclosure threshold.
+def revealing_terms(found: DataFrame, threshold: float = DISCLOSURE) -> DataFrame:
+    """The terms whose mutual information with some identifier reaches the disclosure threshold.
 
-    Probabilities are shares of all lines of ``docs``.
+    Takes the result of :func:`find_identifiers`.  Probabilities are shares of all its lines.
     """
-    place = F.xxhash64("doc_id", "text_key", "line_start")
-    together = beside.groupBy("identifier", "term").agg(
-        F.count_distinct(place).alias("both"), F.min("line_key").alias("_l"), F.max("line_key").alias("_h")
-    ).where((F.col("both") >= least) & (F.col("_l") != F.col("_h"))).drop("_l", "_h")
-    identifiers = beside.groupBy("identifier").agg(F.count_distinct(place).alias("with_id"))
-    lines = docs.select(F.explode(F.split(F.col(text), "\n")).alias("line"))
-    total = lines.agg(F.count(F.lit(1)).alias("lines"))
-    used = lines.select(
-        F.explode(F.array_distinct(F.regexp_extract_all(F.lower("line"), F.lit(TERM), F.lit(0)))).alias("term")
-    ).join(together.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
-    information = F.log(F.col("lines") / F.col("with_id"))
-    mutual = F.log(F.col("both") * F.col("lines") / (F.col("with_id") * F.col("with_term")))
-    return (
-        together.join(identifiers, "identifier")
-        .join(used, "term")
+    beside = _beside(found)
+    identifiers = beside.groupBy("scope", "identifier").agg(F.count(F.lit(1)).alias("with_id"))
+    together = beside.select("scope", "identifier", F.explode("terms").alias("term")).groupBy(
+        "scope", "identifier", "term"
+    ).agg(F.count(F.lit(1)).alias("both"))
+    total = found.agg(F.sum(F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1).alias("total"))
+    share = F.col("with_id") / F.col("total")
+    # log p(id | term) >= (1 - threshold) log p(id), with all that depends on the identifier on one side.
+    evidence = F.log("both") - (1 - threshold) * F.log(share)
+    strongest = (
+        together.join(identifiers, ["scope", "identifier"])
         .crossJoin(F.broadcast(total))  # one row
-        .where((information > 0) & (mutual >= threshold * information))
-        .select("identifier", "term")
+        .where(share < 1)
+        .groupBy("term").agg(F.max(evidence).alias("evidence"))
+    )
+    used = _line_terms(found).select(F.explode(F.flatten("lines")).alias("term")).groupBy("term").agg(
+        F.count(F.lit(1)).alias("with_term")
     )
+    return strongest.join(used, "term").where(F.col("evidence") >= F.log(F.col("with_term") + SMOOTHING)).select("term")
 
 
 def _only_likely(forms: DataFrame, terms: DataFrame) -> DataFrame:
@@ -200,7 +221,7 @@ def find_personal_data(
     """
     checkpoint_dir(docs.sparkSession)
     found = find_identifiers(docs, text, id_column)
-    terms = revealing_terms(docs, _beside(found), text, threshold).select("term").distinct().checkpoint()
+    terms = revealing_terms(found, threshold).checkpoint()
     keyed = found.withColumn("text_key", F.xxhash64("text"))
     joined = keyed.alias("f").join(
         _occurrences(found, terms).alias("s"),
@@ -236,23 +257,6 @@ def sanitise(found: DataFrame) -> DataFrame:
     one that starts first counts, and the longer one of two with one start.
     """
 
-    def masked(kind: str) -> Column:
-        mask = "" if kind == "term" else f"[{kind.upper()}]"
-        return F.transform(
-            kind, lambda m: F.struct(m["start"].alias("start"), (-m["end"]).alias("end"), F.lit(mask).alias("mask"))
-        )
-
-    marked = F.array_sort(F.concat(*[masked(kind) for kind in KINDS]))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    done = F.aggregate(
-        marked,
-        start,
-        lambda acc, m: F.when(m["start"] < acc["at"], acc).otherwise(
-            F.struct(
-                (-m["end"]).alias("at"),
-                F.concat(acc["out"], F.substring(F.col("text"), acc["at"] + 1, m["start"] - acc["at"]), m["mask"]).alias("out"),
-            )
-        ),
-        lambda acc: F.concat(acc["out"], F.substring(F.col("text"), acc["at"] + 1, F.length("text"))),
-    )
-    return found.select("doc_id", done.alias("text"))
+    masks = {kind: "" if kind == "term" else f"[{kind.upper()}]" for kind in KINDS}
+    marked = F.array_sort(F.concat(*[_masked(kind, mask) for kind, mask in masks.items()]))
+    return found.select("doc_id", _replaced(F.col("text"), marked).alias("text"))

@@ -64,7 +64,7 @@ def test_terms_that_reveal_an_identifier(spark):
 
 def test_revealing_terms_are_marked_wherever_they_occur(spark):
     rows = [(i, f"Report {i} by Quillfeather, mail q@example.org for the {w}\nSigned: QUILLFEATHER") for i, w in enumerate(["sun", "moon", "rain", "wind"])]
-    rows += [(10 + i, f"the report number {i}\nby someone for the record") for i in range(300)]
+    rows += [(10 + i, f"the report number {i}\nask someone for the signed record, not quillfeathers") for i in range(300)]
     rows += [(5, "é𝄞 Ask Quillfeather, not Quillfeathers or quillfeather@example.com"), (None, "quillfeather")]
     found = disclosure.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), threshold=0.8)
     clean = {r.doc_id: r.text for r in disclosure.sanitise(found).collect()}
@@ -74,5 +74,17 @@ def test_revealing_terms_are_marked_wherever_they_occur(spark):
     assert clean[10] == rows[4][1]
 
 
+def test_rare_repeated_and_neighbouring_lines_reveal_too(spark):
+    # Names and addresses are made up for the test.
+    rows = [(0, "the note\nfrom Brackenridge the writer\nthe mail b@example.org\nthe end")]  # one line, name above
+    rows += [(i, "the page\nAsk Fenwhistle at f@example.org\nthe end") for i in range(1, 40)]  # word for word
+    rows += [(100 + i, "the note from\nwriter at mail\nask page end\n" * 20) for i in range(200)]
+    found = disclosure.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    terms = {r.doc_id: {m.value for m in r.term} for r in found.collect()}
+    assert terms[0] == {"brackenridge"}
+    assert terms[1] == {"fenwhistle"}
+    assert terms[100] == set()
+
+
 def test_empty_table(spark):
     assert disclosure.find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
