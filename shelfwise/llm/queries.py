@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import disclosure, line_dedup, mixing, piece_encoding, quality, simhash, substring_dedup, topk_search
+from shelfwise.llm import disclosure, license_scan, line_dedup, mixing, piece_encoding, quality, simhash, substring_dedup, topk_search
 from shelfwise.session import checkpoint_dir, read_table
 
 
@@ -89,3 +89,23 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def declared_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document declares, where three plain notices stand, and how freely it may be reused."""
+    basic = ("under the mit license", "apache license version 2", "cc by nc")
+    found = license_scan.scan_licenses(read_table(spark, data_dir, "documents"))
+    found = found.withColumn("_basic", F.filter("notices", lambda n: n["phrase"].isin(*basic)))
+    starts = F.transform("_basic", lambda n: n["word"])
+    names = F.array_sort(F.array_distinct(F.transform("_basic", lambda n: n["license"])))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("_basic").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        F.array_join(names, ",").alias("base_labels"),
+        F.array_join("licenses", ",").alias("labels"),
+        F.col("freedom").alias("score"),
+        F.transform("expressions", lambda e: e["expression"]).alias("expressions"),
+    )
