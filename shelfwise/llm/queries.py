@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import disclosure, license_scan, line_dedup, mixing, piece_encoding, quality, simhash, substring_dedup, topk_search
+from shelfwise.llm import (
+    disclosure,
+    license_scan,
+    line_dedup,
+    mixing,
+    piece_encoding,
+    prefix_trie,
+    quality,
+    simhash,
+    substring_dedup,
+    topk_search,
+    turn_repair,
+)
+from shelfwise.llm.ordered import joined_digests
 from shelfwise.session import checkpoint_dir, read_table
 
 
@@ -109,3 +122,33 @@ def declared_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("freedom").alias("score"),
         F.transform("expressions", lambda e: e["expression"]).alias("expressions"),
     )
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults of every listed conversation, its cheapest repair and a digest of the repaired turns.
+
+    ``conversations`` has a row per conv_id, also for those without turns.
+    """
+    marked = turn_repair.mark_turns(turns).checkpoint()
+    plans = turn_repair.plan_repairs(marked).checkpoint()
+    repaired = turn_repair.apply_repairs(marked, plans).withColumn("line", F.concat("role", F.lit(":"), "text"))
+    digests = joined_digests(repaired, ["conv_id"], ["step"], "line", "\n", "repaired_sha256")
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return conversations.select("conv_id").join(plans, "conv_id", "left").join(digests, "conv_id", "left").select(
+        "conv_id",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
+        F.coalesce("edits", F.lit("")).alias("audit"),
+        F.coalesce("repaired_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256"),
+    )
+
+
+def conversation_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every distinct beginning of the listed conversations: how many share it, what that saves, and a digest of those that end there."""
+    trie, ends = prefix_trie.build_trie(turns, conversations)
+    listed = ends.withColumn("ending", F.col("conv_id").cast("string"))
+    digests = joined_digests(listed, prefix_trie.NODE, ["conv_id"], "ending", ",", "ends_sha256")
+    counts = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"]
+    return trie.join(digests, prefix_trie.NODE, "left").select(
+        *[F.col(c).cast("long").alias(c) for c in counts],
+        F.coalesce("ends_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256"),
+    )
