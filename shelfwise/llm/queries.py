@@ -129,9 +129,10 @@ def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFr
 
     ``conversations`` has a row per conv_id, also for those without turns.
     """
-    marked = turn_repair.mark_turns(turns).checkpoint()
+    ordered = turn_repair.order_turns(turns)
+    marked = turn_repair.mark_turns(ordered).checkpoint()
     plans = turn_repair.plan_repairs(marked).checkpoint()
-    repaired = turn_repair.apply_repairs(marked, plans).withColumn("line", F.concat("role", F.lit(":"), "text"))
+    repaired = turn_repair.apply_repairs(ordered, marked, plans).withColumn("line", F.concat("role", F.lit(":"), "text"))
     digests = joined_digests(repaired, ["conv_id"], ["step"], "line", "\n", "repaired_sha256")
     counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
     return conversations.select("conv_id").join(plans, "conv_id", "left").join(digests, "conv_id", "left").select(

@@ -143,34 +143,46 @@ def cheapest_repair(initials: str, faults: str) -> tuple[int, str, str]:
     return base + ends[0], "".join(edits), "".join(roles)
 
 
-def mark_turns(turns: DataFrame) -> DataFrame:
-    """The turns in order, each with its first fault.
-
-    Columns: conv_id, turn, role, text, ``number`` (from 1 within the conversation), ``initial``
-    of the role (x for roles other than system, user and assistant) and ``fault``: blank, duplicate
-    (role and text seen earlier in the conversation), truncated (the last character that is no
-    space ends no sentence) or sound.
+def order_turns(turns: DataFrame) -> DataFrame:
+    """The turns in order: ``row`` (rising), conv_id, turn, role, text, its ``digest`` and ``last`` character that is no space.
 
     NULL roles and texts count as empty.  Turns with equal numbers (NULL first) are ordered by role
     and text.  Rows without conv_id form one conversation.  Other columns are dropped.
     """
     text, role = F.coalesce("text", F.lit("")), F.coalesce("role", F.lit(""))
-    rows = in_order(
-        turns.select("conv_id", "turn", role.alias("role"), text.alias("text")),
+    return in_order(
+        turns.select(
+            "conv_id",
+            "turn",
+            role.alias("role"),
+            text.alias("text"),
+            F.unhex(F.sha2(text, 256)).alias("digest"),
+            F.right(F.rtrim(text, F.lit(" \t\n\x0b\f\r")), F.lit(1)).alias("last"),
+        ),
         F.col("conv_id").asc_nulls_first(),
         F.col("turn").asc_nulls_first(),
         F.col("role"),
         F.substring("text", 1, 64),
-        F.xxhash64("text"),
+        F.col("digest"),
     )
-    numbered = running_totals(rows, "conv_id", {"number": (F.sum, F.lit(1))})
-    same = Window.partitionBy("conv_id", "role", "_digest").orderBy("row")
-    last = F.right(F.rtrim("text", F.lit(" \t\n\x0b\f\r")), F.lit(1))
-    repeats = rows.select("conv_id", "role", "row", F.sha2("text", 256).alias("_digest"))
-    repeats = repeats.select("row", F.row_number().over(same).alias("_seen")).where("_seen > 1")
-    first = F.substring("role", 1, 1)
-    return numbered.join(repeats, "row", "left").select(
-        *rows.columns,
+
+
+def mark_turns(ordered: DataFrame) -> DataFrame:
+    """The first fault of every turn of :func:`order_turns`, without its text.
+
+    Columns: row, conv_id, turn, ``number`` (from 1 within the conversation), ``initial`` of the role
+    (x for roles that begin otherwise than system, user and assistant) and ``fault``: blank, duplicate
+    (role and text seen earlier in the conversation), truncated (the last character that is no
+    space ends no sentence) or sound.
+    """
+    short = ordered.drop("text")
+    same = Window.partitionBy("conv_id", "role", "digest").orderBy("row")
+    repeats = short.select("row", F.row_number().over(same).alias("_seen")).where("_seen > 1")
+    first, last = F.substring("role", 1, 1), F.col("last")
+    return running_totals(short, "conv_id", {"number": (F.sum, F.lit(1))}).join(repeats, "row", "left").select(
+        "row",
+        "conv_id",
+        "turn",
         "number",
         F.when(first.isin("s", "u", "a"), first).otherwise("x").alias("initial"),
         F.when(last == "", BLANK)
@@ -227,17 +239,21 @@ def _plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("conv_id"), *columns], names=["conv_id", *names])
 
 
-def apply_repairs(marked: DataFrame, plans: DataFrame) -> DataFrame:
+def apply_repairs(ordered: DataFrame, marked: DataFrame, plans: DataFrame) -> DataFrame:
     """The turns of the repaired conversations: conv_id, ``step`` (rising, with gaps where turns went), role and text.
 
-    Turns that are put in have an empty text.  Texts meet their edits by conversation and number,
-    so a long conversation spreads over many tasks.
+    Turns that are put in have an empty text.  Texts meet their edits row by row, so a long
+    conversation spreads over many tasks.
     """
     edits = F.arrays_zip(F.split("edits", "").alias("edit"), F.split("roles", "").alias("target"), F.col("numbers"))
     steps = plans.where("edits <> ''").select("conv_id", F.posexplode(edits).alias("step", "_e")).select(
         F.col("conv_id").alias("_c"), "step", "_e.edit", "_e.target", F.col("_e.numbers").alias("_n")
-    ).where(F.col("edit") != DELETE)
-    texts = marked.select("conv_id", "number", "role", "text")
-    joined = steps.join(texts, F.col("_c").eqNullSafe(F.col("conv_id")) & (F.col("_n") == F.col("number")), "left")
-    role = F.when(F.col("edit") == KEEP, F.col("role")).otherwise(F.when(F.col("target") == "u", "user").otherwise("assistant"))
-    return joined.select(F.col("_c").alias("conv_id"), "step", role.alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    )
+    given = F.when(F.col("target") == "u", "user").otherwise("assistant")
+    added = steps.where(F.col("edit") == INSERT).select(F.col("_c").alias("conv_id"), "step", given.alias("role"), F.lit("").alias("text"))
+    places = marked.select("conv_id", "number", "row")
+    left = steps.where(F.col("edit").isin(KEEP, REROLE)).join(places, F.col("_c").eqNullSafe(F.col("conv_id")) & (F.col("_n") == F.col("number")))
+    role = F.when(F.col("edit") == KEEP, F.col("role")).otherwise(given)
+    return left.drop("conv_id").join(ordered.select("row", "role", "text"), "row").select(
+        F.col("_c").alias("conv_id"), "step", role.alias("role"), "text"
+    ).unionByName(added)

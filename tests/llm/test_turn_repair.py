@@ -105,8 +105,9 @@ def test_whole_tables(spark):
 
 def test_turns_without_a_conversation(spark):
     turns = spark.createDataFrame([(None, 1, "user", "Hello."), (None, 2, "user", "Hello?")], "conv_id long, turn long, role string, text string")
-    marked = turn_repair.mark_turns(turns)
+    ordered = turn_repair.order_turns(turns)
+    marked = turn_repair.mark_turns(ordered)
     plans = turn_repair.plan_repairs(marked)
     assert [(r.conv_id, r.edits) for r in plans.collect()] == [(None, "KR")]
-    repaired = sorted((r.step, r.role, r.text) for r in turn_repair.apply_repairs(marked, plans).collect())
+    repaired = sorted((r.step, r.role, r.text) for r in turn_repair.apply_repairs(ordered, marked, plans).collect())
     assert repaired == [(0, "user", "Hello."), (1, "assistant", "Hello?")]
