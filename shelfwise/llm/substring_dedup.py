@@ -117,7 +117,8 @@ def first_documents(text: np.ndarray, piece_start: np.ndarray, piece_end: np.nda
         order = np.lexsort((word, rank))
         r, w = rank[order], word[order]
         rank[order] = np.cumsum(np.concatenate(([False], (r[1:] != r[:-1]) | (w[1:] != w[:-1]))))
-    tie = rank[np.searchsorted(sample, cover)]
+    # Starts that differ by less than a cycle may share a cover position; only equal residues can be equal strings.
+    tie = rank[np.searchsorted(sample, cover)] * _CYCLE + at % _CYCLE
     begin, close = _words_at(laid, at), _words_at(laid, at + LENGTH - 8)
     order = np.lexsort((close, tie, begin))
     b, t, c = begin[order], tie[order], close[order]

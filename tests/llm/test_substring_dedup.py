@@ -41,6 +41,18 @@ def test_matches_plain_removal(spark, monkeypatch):
     assert sorted((r.doc_id, r.n_bytes, bytes(r.kept), len(r.removed)) for r in got) == plain_removal(rows)
 
 
+def test_runs_of_equal_bytes_around_text(spark):
+    rng = np.random.default_rng(4)
+    rows = []
+    for doc in range(240):
+        rule = ["-", " ", "=-", "ab c"][doc % 4]
+        word = "".join(rng.choice(list("xyz"), rng.integers(1, 5)))
+        rows.append((doc, rule * int(rng.integers(10, 50)) + word + rule * int(rng.integers(10, 50))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = substring_dedup.remove_repeats(docs).collect()
+    assert sorted((r.doc_id, r.n_bytes, bytes(r.kept), len(r.removed)) for r in got) == plain_removal(rows)
+
+
 def test_empty_table_and_missing_ids(spark):
     docs = spark.createDataFrame([(None, "y" * 80), (1, "y" * 80)], "doc_id long, text string")
     assert [r.removed for r in substring_dedup.remove_repeats(docs).collect()] == [[], []]
