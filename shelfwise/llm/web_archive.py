@@ -43,12 +43,12 @@ _WARC_SCHEMA = (
 
 
 def parse_arc(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
-    """(offset, header fields, body) of every record of an ARC file, the version block left out.
+    """(offset, header fields, body) of every record of an ARC file, but for a version block at its start.
 
     Lines that are no header are skipped; a body cut off by the end of the file
     is returned as far as it goes.
     """
-    at, names = 0, None
+    at, names, first = 0, None, True
     while (end := content.find(b"\n", at)) >= 0:
         line = content[at:end].rstrip(b"\r").decode("utf-8", "replace")
         # A URL may hold spaces, the other fields don't: cut from the right.
@@ -58,11 +58,12 @@ def parse_arc(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
             at = end + 1
             continue
         body = content[end + 1 : end + 1 + int(values[-1])]
-        if line.startswith("filedesc:"):
+        if first and line.startswith("filedesc:"):
             listed = [row.lower().split() for row in body.decode("utf-8", "replace").splitlines()]
             names = next((row for row in listed if row[:1] == ["url"] and row[-1] == "archive-length"), names)
         else:
             yield at, dict(zip(known, values)), body
+        first = False
         at = end + 1 + int(values[-1])
 
 

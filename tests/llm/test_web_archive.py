@@ -42,3 +42,8 @@ def test_damaged_files():
     whole = arc(V1, [(b"http://a/", b"2024", b"abc"), (b"http://b/", b"2024", b"0123456789")])
     assert [b for _, _, b in web_archive.parse_arc(b"junk\n\n" + whole[:-5])] == [b"abc", b"012345"]
     assert list(web_archive.parse_arc(b"no header at all")) == []
+
+
+def test_only_the_first_record_is_a_version_block():
+    whole = arc(V1, [(b"http://a/", b"2024", b"abc"), (b"filedesc:b", b"2024", b"0123")])
+    assert [(f["url"], b) for _, f, b in web_archive.parse_arc(whole)] == [("http://a/", b"abc"), ("filedesc:b", b"0123")]
