@@ -26,6 +26,10 @@ WHITE_SPACE = (
 # '1,5', 'NaN', '1d', 'n/a' and '' do not.
 PLAIN_NUMBER = r"^[+-]?([0-9]+|[0-9]*\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+# Digits with at most one decimal mark, a point or a comma: '5', '1,5' and
+# '12.0' match; '-2', '1e3', '1.234,5' and '' do not.
+COUNTED_NUMBER = r"^([0-9]+[.,]?[0-9]*|[.,][0-9]+)$"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -61,6 +65,15 @@ def quantity(c: Column | str) -> Column:
     return F.when(is_plain_number(t), t.cast("double")).otherwise(F.lit(0.0))
 
 
+def counted_quantity(c: Column | str) -> Column:
+    """Read a raw quantity cell with either decimal mark; NULL if it can't be read.
+
+    Unlike :func:`quantity` this tells an unreadable cell from a count of 0.
+    """
+    t = trim_unicode(c)
+    return F.when(t.rlike(COUNTED_NUMBER), F.replace(t, F.lit(","), F.lit(".")).cast("double"))
+
+
 def blank_to_null(c: Column | str) -> Column:
     """NULL for an empty string, the value otherwise."""
     c = _col(c)

@@ -9,7 +9,9 @@ line and counts once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.text import blank_to_null, is_plain_number, quantity, trim_unicode
@@ -18,13 +20,14 @@ from shelfwise.sources.workbooks import decode_lines, used_workbooks
 READING_COLUMNS = ["date", "time_of_day", "sku_id", "product", "stock"]
 
 
-def stock_lines(workbooks: DataFrame, stock_rows: DataFrame) -> DataFrame:
+def stock_lines(workbooks: DataFrame, stock_rows: DataFrame, *more: Column) -> DataFrame:
     """Cleaned stock lines before deduplication, with their load position.
 
     Columns: the five reading columns plus ``pos`` = struct(path, row_no,
     file_id); load order is path then line number, with paths compared by
     code points (Spark orders strings by their UTF-8 bytes, the same order).
-    Lines without a date or SKU are dropped.
+    Lines without a date or SKU are dropped.  ``more`` are further columns,
+    computed from the decoded cells.
     """
     files = used_workbooks(workbooks, "stock")
     lines = decode_lines(stock_rows, files, "stock")
@@ -35,6 +38,7 @@ def stock_lines(workbooks: DataFrame, stock_rows: DataFrame) -> DataFrame:
         trim_unicode("raw_product").alias("product"),
         quantity("raw_qty").alias("stock"),
         F.struct("path", "row_no", "file_id").alias("pos"),
+        *more,
     ).where(F.col("date").isNotNull() & F.col("sku_id").isNotNull())
 
 
@@ -59,8 +63,10 @@ def clean_stock_readings(workbooks: DataFrame, stock_rows: DataFrame) -> DataFra
     return stock_readings_with_position(workbooks, stock_rows).select(*READING_COLUMNS)
 
 
-def supply_lines(workbooks: DataFrame, supply_rows: DataFrame) -> DataFrame:
-    """Cleaned delivery lines: file_id, row_no, date, sku_id, supply."""
+def supply_lines(
+    workbooks: DataFrame, supply_rows: DataFrame, read: Callable[[str], Column] = quantity
+) -> DataFrame:
+    """Cleaned delivery lines: file_id, row_no, date, sku_id, supply as ``read`` takes it from its cell."""
     files = used_workbooks(workbooks, "supply")
     lines = decode_lines(supply_rows, files, "supply")
     return lines.select(
@@ -68,7 +74,7 @@ def supply_lines(workbooks: DataFrame, supply_rows: DataFrame) -> DataFrame:
         "row_no",
         F.col("file_date").alias("date"),
         blank_to_null(trim_unicode("raw_sku_id")).alias("sku_id"),
-        quantity("raw_count").alias("supply"),
+        read("raw_count").alias("supply"),
     ).where(F.col("date").isNotNull() & F.col("sku_id").isNotNull())
 
 

@@ -21,6 +21,7 @@ from shelfwise.functions.rules import DEFAULT_TARGET_DAYS
 from shelfwise.operators import ledger as L
 from shelfwise.operators import readings as R
 from shelfwise.operators import recommendations as REC
+from shelfwise.operators import repaired as REP
 from shelfwise.session import InventoryTables, checkpoint_dir, fresh_dir, read_inventory_tables
 from shelfwise.sources import workbooks as WB
 
@@ -42,6 +43,11 @@ class InventoryPlan:
     def spark(self) -> SparkSession:
         return self.tables.workbooks.sparkSession
 
+    def _stored(self, df: DataFrame, label: str) -> DataFrame:
+        path = fresh_dir(checkpoint_dir(self.spark), label)
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
     # -- inputs ----------------------------------------------------------
     @cached_property
     def validation_report(self) -> DataFrame:
@@ -71,14 +77,28 @@ class InventoryPlan:
     @cached_property
     def ledger(self) -> DataFrame:
         """The ledger for several readers: stored once as Parquet, so that each reads only its columns."""
-        path = fresh_dir(checkpoint_dir(self.spark), "ledger")
-        self.ledger_plan.write.parquet(path)
-        return self.spark.read.parquet(path)
+        return self._stored(self.ledger_plan, "ledger")
 
     @cached_property
     def features(self) -> DataFrame:
         return L.lag_features(self.ledger)
 
+    @cached_property
+    def stored_features(self) -> DataFrame:
+        """The feature rows for many readers."""
+        return self._stored(L.lag_features(self.ledger_plan), "features")
+
+    # -- the ledger without reading errors ---------------------------------
+    @cached_property
+    def counted_readings(self) -> DataFrame:
+        """Readings for both ledgers and the SKUs' sections; stored, so that lines are decoded once."""
+        return self._stored(REP.counted_readings(self.tables.workbooks, self.tables.stock_rows), "readings")
+
+    @cached_property
+    def counts_with_deliveries(self) -> DataFrame:
+        supply = REP.counted_supply(self.tables.workbooks, self.tables.supply_rows)
+        return REP.meet_next_count(REP.counted_snapshot(self.counted_readings), supply, "supply")
+
     # -- advice ----------------------------------------------------------
     @cached_property
     def baseline(self) -> DataFrame:

@@ -16,17 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import approx as APPROX
+from shelfwise.operators import backtest as BACK
 from shelfwise.operators import forecast as FC
 from shelfwise.operators import identity as IDENT
 from shelfwise.operators import ledger as L
 from shelfwise.operators import readings as R
 from shelfwise.operators import recommendations as REC
+from shelfwise.operators import repaired as FIX
 from shelfwise.operators import reports as REP
 from shelfwise.operators import till as TILL
 from shelfwise.operators import tuning as TUNE
 from shelfwise.plans import replenishment as RUN
 from shelfwise.plans.inventory import InventoryPlan
-from shelfwise.session import InventoryTables, output_root, read_inventory_tables
+from shelfwise.session import InventoryTables, checkpoint_dir, fresh_dir, output_root, read_inventory_tables
 from shelfwise.sources import csv_files as CSV
 from shelfwise.sources import schemas as SCHEMAS
 from shelfwise.sources import workbooks as WB
@@ -39,6 +41,8 @@ TILL_FEED_SCHEMA = (
     "entry_id BIGINT, sku_id STRING, sold_on DATE, units DOUBLE, channel STRING, recorded_at TIMESTAMP_NTZ"
 )
 
+WEEKLY_SCHEMA = "sku_id STRING, date DATE, week_start DATE, sales DOUBLE, predicted_sales DOUBLE"
+
 
 def _plan(spark: SparkSession, data_dir: str) -> InventoryPlan:
     return InventoryPlan.from_dir(spark, data_dir)
@@ -87,6 +91,16 @@ def sales_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return _commit_and_read(_plan(spark, data_dir).ledger_plan, "sales_ledger")
 
 
+def repaired_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger without reading errors; saves it and the deliveries that no later count takes in."""
+    plan = _plan(spark, data_dir)
+    checkpoint_dir(spark)
+    matched = plan.counts_with_deliveries.checkpoint()
+    commit_table(FIX.left_out_deliveries(matched), output_root(spark), "left_out_deliveries")
+    plain = L.sales_ledger(L.daily_snapshot(R.readings_from_lines(plan.counted_readings)), plan.daily_supply)
+    return _commit_and_read(FIX.with_ledger_sales(FIX.repaired_ledger(matched), plain), "repaired_ledger")
+
+
 def workbook_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate workbook with its date, time of day and verdict."""
     return _plan(spark, data_dir).validation_report
@@ -302,6 +316,16 @@ def sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return TILL.sales_reconciliation(plan.ledger_plan, TILL.recorded_sales_daily(plan.tables.sales_feed))
 
 
+def section_shrinkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inferred against till-reported sales per warehouse section, over the days between counts."""
+    plan = _plan(spark, data_dir)
+    return FIX.section_shrinkage(
+        FIX.repaired_ledger(plan.counts_with_deliveries),
+        TILL.recorded_sales_daily(plan.tables.sales_feed),
+        FIX.sku_sections(plan.counted_readings),
+    )
+
+
 # -- approximate and graph reports -------------------------------------------------
 
 
@@ -404,6 +428,36 @@ def recorded_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.scored.select("sku_id", "date", "units", "predicted_units")
 
 
+def weekly_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit the forest every week on all earlier days and score the new week.
+
+    Keeps each week's model under ``weekly_models`` in the output folder and
+    reports each week's error.
+    """
+    root = fresh_dir(output_root(spark), "weekly_models")
+    scored = spark.createDataFrame([], WEEKLY_SCHEMA)
+    scored.write.parquet(f"{root}/scored")
+    for fit in BACK.retrain_weekly(_plan(spark, data_dir).stored_features):
+        fit.model.write().save(f"{root}/model-{fit.monday}")
+        fit.scored.select(*scored.columns).write.mode("append").parquet(f"{root}/scored")
+    scored = spark.read.schema(WEEKLY_SCHEMA).parquet(f"{root}/scored")
+    _report(spark, BACK.weekly_errors(scored), "weekly_forecast_errors")
+    return scored
+
+
+def order_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders by rule and by forest as of a week ago, against what the tills sold since; reports both errors."""
+    plan = _plan(spark, data_dir)
+    cut = F.date_sub(REC.ledger_last_date(plan.ledger), 7)
+    orders = BACK.orders_as_of(plan.ledger.where(F.col("date") <= cut), plan.target_days)
+    recorded = TILL.recorded_sales_daily(plan.tables.sales_feed)
+    compared = _commit_and_read(
+        BACK.order_backtest(orders, recorded, F.date_add(cut, 1), F.date_add(cut, 7)), "order_backtest"
+    )
+    _report(spark, BACK.order_errors(compared), "order_backtest_errors")
+    return compared
+
+
 # -- exports and the daily job -------------------------------------------------------
 
 

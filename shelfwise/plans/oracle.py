@@ -405,6 +405,64 @@ recorded AS (
   FROM cleaned WHERE sku_id IS NOT NULL GROUP BY date, sku_id
 )
 """
+_COUNTED = r"^([0-9]+[.,]?[0-9]*|[.,][0-9]+)$"
+
+
+def _counted(expr: str) -> str:
+    t = _trim(expr)
+    return f"(CASE WHEN regexp_matches({t}, '{_COUNTED}') THEN CAST(replace({t}, ',', '.') AS DOUBLE) END)"
+
+
+_REPAIRED = INVENTORY_CTES + f"""
+, counted_lines AS (
+  SELECT file_date AS date, time_of_day, nullif({_trim('raw_sku_id')}, '') AS sku_id, {_trim('raw_product')} AS product,
+         {_counted('raw_qty')} AS stock, path, row_no, file_id
+  FROM stock_lines
+),
+counted_readings AS (
+  SELECT date, time_of_day, sku_id, product, stock, min((path, row_no, file_id)) AS pos FROM counted_lines
+  WHERE date IS NOT NULL AND sku_id IS NOT NULL AND stock IS NOT NULL GROUP BY ALL
+),
+counts AS (
+  SELECT date, sku_id, time_of_day, product, stock FROM counted_readings
+  QUALIFY row_number() OVER (PARTITION BY date, sku_id ORDER BY
+    CASE time_of_day WHEN 'evening' THEN 2 WHEN 'morning' THEN 1 ELSE 0 END DESC, pos DESC) = 1
+),
+counted_supply AS (
+  SELECT date, sku_id, sum(supply) AS supply FROM (
+    SELECT DISTINCT f.file_date AS date, nullif({_trim("r.cells[list_position(f.hn, 'sku_id')]")}, '') AS sku_id,
+           r.file_id, r.row_no, {_counted("r.cells[list_position(f.hn, 'count')]")} AS supply
+    FROM supply_rows r JOIN files f ON r.file_id = f.file_id WHERE f.kind = 'supply' AND f.status = 'used')
+  WHERE date IS NOT NULL AND sku_id IS NOT NULL AND supply IS NOT NULL GROUP BY date, sku_id
+),
+arrived AS (
+  SELECT c.date, c.sku_id, sum(s.supply) AS supply
+  FROM counted_supply s ASOF JOIN counts c ON s.sku_id = c.sku_id AND s.date <= c.date GROUP BY ALL
+),
+repaired AS (
+  SELECT c.*, coalesce(a.supply, 0.0) AS supply, lag(c.stock) OVER (PARTITION BY c.sku_id ORDER BY c.date) AS prev_stock,
+         CASE WHEN prev_stock IS NULL THEN 0.0 ELSE greatest(0.0, prev_stock - stock + coalesce(a.supply, 0.0)) END AS sales
+  FROM counts c LEFT JOIN arrived a ON c.date = a.date AND c.sku_id = a.sku_id
+)
+"""
+REPAIRED_LEDGER_SQL = _REPAIRED + """
+SELECT r.*, l.sales AS ledger_sales FROM repaired r LEFT JOIN ledger l ON r.date = l.date AND r.sku_id = l.sku_id
+"""
+SECTION_SHRINKAGE_SQL = _REPAIRED + _RECORDED.replace("WITH entries", ", entries", 1) + """
+, sections AS (
+  SELECT nullif(""" + _trim("raw_sku_id") + """, '') AS sku_id, min(s) AS least, max(s) AS most
+  FROM (SELECT raw_sku_id, nullif(regexp_extract(path, '_с([0-9]+)', 1), '') AS s FROM stock_lines WHERE file_date IS NOT NULL)
+  GROUP BY 1
+),
+taken AS (
+  SELECT c.sku_id, c.date, sum(r.units) AS units
+  FROM recorded r ASOF JOIN counts c ON r.sku_id = c.sku_id AND r.date <= c.date GROUP BY ALL
+)
+SELECT CASE WHEN least = most THEN least END AS section, r.date, count(*) AS skus, sum(r.sales) AS inferred_sales,
+       sum(coalesce(t.units, 0.0)) AS recorded_units, sum(r.sales) - sum(coalesce(t.units, 0.0)) AS difference
+FROM repaired r JOIN sections s ON r.sku_id = s.sku_id LEFT JOIN taken t ON r.sku_id = t.sku_id AND r.date = t.date
+WHERE r.prev_stock IS NOT NULL GROUP BY ALL
+"""
 RECORDED_SALES_DAILY_SQL = _RECORDED + "SELECT * FROM recorded"
 SALES_RECONCILIATION_SQL = INVENTORY_CTES + """
 , entries AS (SELECT DISTINCT sku_id, sold_on, units, channel, recorded_at FROM sales_feed),
