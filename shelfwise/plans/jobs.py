@@ -3,9 +3,9 @@
 These are the entry points a scheduler or a notebook calls.  Each reads
 the Parquet inventory tables under ``data_dir`` (``workbooks``,
 ``stock_rows``, ``supply_rows``, ``sales_feed``) and returns a lazy result.
-Jobs whose purpose is to produce a saved table also commit it as a new
-version under the session's output root (see :mod:`shelfwise.session`)
-and return the table as written.
+Jobs whose purpose is to produce a saved table also replace it under the
+session's output root (see :mod:`shelfwise.sources.store`) and return the
+table as written.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ from shelfwise.sources import csv_files as CSV
 from shelfwise.sources import schemas as SCHEMAS
 from shelfwise.sources import workbooks as WB
 from shelfwise.sources import xlsx as XLSX
-from shelfwise.sources.store import commit_table
+from shelfwise.sources.store import replace_table
 
 LOG = logging.getLogger("shelfwise")
 
@@ -48,9 +48,9 @@ def _plan(spark: SparkSession, data_dir: str) -> InventoryPlan:
     return InventoryPlan.from_dir(spark, data_dir)
 
 
-def _commit_and_read(df: DataFrame, table: str) -> DataFrame:
+def _save_and_read(df: DataFrame, table: str) -> DataFrame:
     spark = df.sparkSession
-    path = commit_table(df, output_root(spark), table)
+    path = replace_table(df, output_root(spark), table)
     return spark.read.parquet(path)
 
 
@@ -60,35 +60,35 @@ def _commit_and_read(df: DataFrame, table: str) -> DataFrame:
 def clean_stock_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned, deduplicated stock readings; saves them and the skipped stock files."""
     plan = _plan(spark, data_dir)
-    commit_table(
+    replace_table(
         WB.skipped_workbooks(plan.tables.workbooks, "stock"),
         output_root(spark),
         "skipped_stock_workbooks",
     )
-    return _commit_and_read(plan.readings, "clean_stock_readings")
+    return _save_and_read(plan.readings, "clean_stock_readings")
 
 
 def daily_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered quantity per SKU and day; saves it and the skipped delivery files."""
     plan = _plan(spark, data_dir)
-    commit_table(
+    replace_table(
         WB.skipped_workbooks(plan.tables.workbooks, "supply"),
         output_root(spark),
         "skipped_supply_workbooks",
     )
-    return _commit_and_read(plan.daily_supply, "daily_supply")
+    return _save_and_read(plan.daily_supply, "daily_supply")
 
 
 def daily_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One main stock reading per SKU and day; saved."""
-    return _commit_and_read(_plan(spark, data_dir).snapshot, "daily_snapshot")
+    return _save_and_read(_plan(spark, data_dir).snapshot, "daily_snapshot")
 
 
 def sales_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily ledger with supply, previous stock and inferred sales; saved."""
     # Committing the lazy plan writes the ledger once; the checkpointed
     # ledger would be a second copy.
-    return _commit_and_read(_plan(spark, data_dir).ledger_plan, "sales_ledger")
+    return _save_and_read(_plan(spark, data_dir).ledger_plan, "sales_ledger")
 
 
 def repaired_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,9 +96,9 @@ def repaired_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = _plan(spark, data_dir)
     checkpoint_dir(spark)
     matched = plan.counts_with_deliveries.checkpoint()
-    commit_table(FIX.left_out_deliveries(matched), output_root(spark), "left_out_deliveries")
+    replace_table(FIX.left_out_deliveries(matched), output_root(spark), "left_out_deliveries")
     plain = L.sales_ledger(L.daily_snapshot(R.readings_from_lines(plan.counted_readings)), plan.daily_supply)
-    return _commit_and_read(FIX.with_ledger_sales(FIX.repaired_ledger(matched), plain), "repaired_ledger")
+    return _save_and_read(FIX.with_ledger_sales(FIX.repaired_ledger(matched), plain), "repaired_ledger")
 
 
 def workbook_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ def workbook_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock lines that cleaning drops or changes; saved apart from the readings."""
     plan = _plan(spark, data_dir)
-    return _commit_and_read(
+    return _save_and_read(
         R.stock_row_quarantine(plan.tables.workbooks, plan.tables.stock_rows),
         "stock_row_quarantine",
     )
@@ -358,8 +358,8 @@ def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _report(spark: SparkSession, df: DataFrame, table: str) -> None:
-    """Commit a small metrics table and log its rows."""
-    path = commit_table(df, output_root(spark), table)
+    """Save a small metrics table and log its rows."""
+    path = replace_table(df, output_root(spark), table)
     for row in spark.read.parquet(path).collect():
         LOG.info("%s: %s", table, row.asDict())
 
@@ -451,7 +451,7 @@ def order_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = F.date_sub(REC.ledger_last_date(plan.ledger), 7)
     orders = BACK.orders_as_of(plan.ledger.where(F.col("date") <= cut), plan.target_days)
     recorded = TILL.recorded_sales_daily(plan.tables.sales_feed)
-    compared = _commit_and_read(
+    compared = _save_and_read(
         BACK.order_backtest(orders, recorded, F.date_add(cut, 1), F.date_add(cut, 7)), "order_backtest"
     )
     _report(spark, BACK.order_errors(compared), "order_backtest_errors")
