@@ -33,7 +33,7 @@ MARK = "▁"
 #: Longer words are rare; the model's own encoder takes them, as their lattice grows with the square of their length.
 LATTICE_CHARS = 48
 #: Text in a block; a longer text has a block of its own.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 16 << 20
 _DECODED_ROWS = 500
 _UNKNOWN_SCORE = -1e6
 
@@ -192,13 +192,15 @@ def _blocks(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[tuple[int,
                 block, size = block + 1, 0
             size += length
             yield block, part
+    # The Python worker stays; what it keeps is missing in the stages that follow.
+    pa.default_memory_pool().release_unused()
 
 
 def _pack(batch: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, batch.schema) as stream:
         stream.write_batch(batch)
-    return zstandard.compress(sink.getvalue(), 3)
+    return zstandard.compress(sink.getvalue(), 6)
 
 
 def _unpack(packed: bytes) -> pa.Table:
@@ -226,7 +228,8 @@ def encode(docs: DataFrame, pieces: Pieces, text: str = "text", decoded: str | N
         for block, part in _blocks(batches, text):
             if block != current:
                 yield rows()
-                current, found = block, set()
+                found.clear()
+                current = block
             for value in part.column(text).to_pylist():
                 found.update(cut(value))
         yield rows()
