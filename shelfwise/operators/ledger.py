@@ -72,6 +72,28 @@ def sales_ledger(snapshot: DataFrame, supply: DataFrame) -> DataFrame:
     )
 
 
+def ledger_changes(ledger: DataFrame, snapshot: DataFrame, supply: DataFrame) -> DataFrame:
+    """The ledger rows that change when some days' snapshots and supplies are replaced.
+
+    ``ledger`` is the ledger so far; ``snapshot`` and ``supply`` hold the new values
+    of every touched (date, sku_id).  A row depends on its own day and on the SKU's
+    row before it, so only the touched rows and the ones right after them change.
+    """
+    keys = ["date", "sku_id"]
+    fresh = snapshot.join(supply, keys, "left").withColumn("_touched", F.lit(True))
+    kept = ledger.select(*SNAPSHOT_COLUMNS, "supply").join(snapshot.select("sku_id").distinct(), "sku_id", "left_semi")
+    kept = kept.join(snapshot.select(*keys), keys, "left_anti").withColumn("_touched", F.lit(False))
+    rows = fresh.unionByName(kept).select(
+        *SNAPSHOT_COLUMNS,
+        F.coalesce("supply", F.lit(0.0)).alias("supply"),
+        F.lag("stock", 1).over(sku_history()).alias("prev_stock"),
+        (F.col("_touched") | F.lag("_touched", 1, False).over(sku_history())).alias("_changed"),
+    )
+    return rows.where("_changed").select(
+        *LEDGER_COLUMNS[:-1], inferred_sales("prev_stock", "stock", "supply").alias("sales")
+    )
+
+
 def lag_features(ledger: DataFrame, value: str = "sales") -> DataFrame:
     """Add the value one and two rows back per SKU; keep rows that have both.
 
