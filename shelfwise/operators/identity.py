@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.rules import snapshot_priority
 from shelfwise.operators.components import connected_components
 from shelfwise.session import checkpoint_dir
 
@@ -61,3 +62,33 @@ def product_identity_groups(readings: DataFrame) -> DataFrame:
             F.coalesce(F.col("group_names"), F.lit(0)).cast("long").alias("group_names"),
         )
     )
+
+
+def sku_master(readings: DataFrame, deliveries: DataFrame, entries: DataFrame) -> DataFrame:
+    """One row per SKU over counts, deliveries and tills.
+
+    ``readings`` come with their position, ``deliveries`` and ``entries`` have
+    (date, sku_id).  Spreadsheets turn codes into decimals, so one ``.0`` at the end
+    of a SKU's text is dropped; ``spellings`` counts the texts behind a SKU.  The
+    product is that of the latest reading that names one.
+    """
+    at = F.struct("date", snapshot_priority("time_of_day"), "pos")
+    named = F.max(F.when(F.col("product").isNotNull(), F.struct(at.alias("at"), "product"))).alias("named")
+    dates = [F.min("date").alias("first_date"), F.max("date").alias("last_date")]
+    # Each source is folded to one row per text before they meet.
+    texts = readings.groupBy("sku_id").agg(*dates, named, F.lit(True).alias("counted"))
+    for source, flag in ((deliveries, "delivered"), (entries, "sold")):
+        texts = texts.unionByName(source.groupBy("sku_id").agg(*dates, F.lit(True).alias(flag)), allowMissingColumns=True)
+    return (
+        texts.withColumnRenamed("sku_id", "text")
+        .withColumn("sku_id", F.regexp_replace("text", r"\.0\z", ""))
+        .where("sku_id <> ''")
+        .groupBy("sku_id")
+        .agg(
+            F.max("named")["product"].alias("product"),
+            F.count_distinct("text").alias("spellings"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+            *[F.coalesce(F.bool_or(flag), F.lit(False)).alias(flag) for flag in ("counted", "delivered", "sold")],
+        )
+    )

@@ -94,10 +94,18 @@ class InventoryPlan:
         """Readings for both ledgers and the SKUs' sections; stored, so that lines are decoded once."""
         return self._stored(REP.counted_readings(self.tables.workbooks, self.tables.stock_rows), "readings")
 
+    @cached_property
+    def counted_supply(self) -> DataFrame:
+        return REP.counted_supply(self.tables.workbooks, self.tables.supply_rows)
+
     @cached_property
     def counts_with_deliveries(self) -> DataFrame:
-        supply = REP.counted_supply(self.tables.workbooks, self.tables.supply_rows)
-        return REP.meet_next_count(REP.counted_snapshot(self.counted_readings), supply, "supply")
+        return REP.meet_next_count(REP.counted_snapshot(self.counted_readings), self.counted_supply, "supply")
+
+    @cached_property
+    def repaired_plan(self) -> DataFrame:
+        """The repaired ledger as a lazy plan, for a single reader."""
+        return REP.repaired_ledger(self.counts_with_deliveries)
 
     # -- advice ----------------------------------------------------------
     @cached_property

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import approx as APPROX
+from shelfwise.operators import availability as AVAIL
 from shelfwise.operators import backtest as BACK
 from shelfwise.operators import forecast as FC
 from shelfwise.operators import identity as IDENT
@@ -320,12 +321,41 @@ def section_shrinkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inferred against till-reported sales per warehouse section, over the days between counts."""
     plan = _plan(spark, data_dir)
     return FIX.section_shrinkage(
-        FIX.repaired_ledger(plan.counts_with_deliveries),
+        plan.repaired_plan,
         TILL.recorded_sales_daily(plan.tables.sales_feed),
         FIX.sku_sections(plan.counted_readings),
     )
 
 
+def lost_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units lost to empty shelves, and orders corrected for them."""
+    return AVAIL.lost_demand(_plan(spark, data_dir).repaired_plan)
+
+
+def perpetual_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Book stock on every day with a count, delivery or sale, and how far counts are off."""
+    plan = _plan(spark, data_dir)
+    counts = FIX.counted_snapshot(plan.counted_readings)
+    return AVAIL.perpetual_inventory(counts, plan.counted_supply, TILL.recorded_sales_daily(plan.tables.sales_feed))
+
+
+def replenishment_simulation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-stock days and stock held, as they were and as rule-based orders would have left them."""
+    plan = _plan(spark, data_dir)
+    checkpoint_dir(spark)
+    return AVAIL.replay_orders(plan.repaired_plan.checkpoint())
+
+
+def sku_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per SKU over counts, deliveries and tills; saved."""
+    plan = _plan(spark, data_dir)
+    t = plan.tables
+    entries = TILL.clean_entries(TILL.distinct_entries(t.sales_feed))
+    return _save_and_read(
+        IDENT.sku_master(plan.readings_with_position, R.supply_lines(t.workbooks, t.supply_rows), entries), "sku_master"
+    )
+
+
 # -- approximate and graph reports -------------------------------------------------
 
 

@@ -448,6 +448,60 @@ repaired AS (
 REPAIRED_LEDGER_SQL = _REPAIRED + """
 SELECT r.*, l.sales AS ledger_sales FROM repaired r LEFT JOIN ledger l ON r.date = l.date AND r.sku_id = l.sku_id
 """
+LOST_DEMAND_SQL = _REPAIRED + """
+, spans AS (
+  SELECT *, coalesce(date - lag(date) OVER (PARTITION BY sku_id ORDER BY date), 0) AS days,
+         coalesce(prev_stock = 0 AND supply = 0, false) AS shut FROM repaired
+),
+per_sku AS (
+  SELECT sku_id, arg_max(stock, date) AS stock, CAST(coalesce(sum(days) FILTER (WHERE NOT shut), 0) AS BIGINT) AS open_days,
+         CAST(coalesce(sum(days) FILTER (WHERE shut), 0) AS BIGINT) AS empty_days, sum(sales) AS sold FROM spans GROUP BY sku_id
+),
+rates AS (SELECT *, CASE WHEN open_days > 0 THEN sold / open_days ELSE 0.0 END AS rate FROM per_sku)
+SELECT sku_id, stock, open_days, empty_days, rate AS sales_per_open_day, rate * empty_days AS lost_units,
+       CASE WHEN rate * 7 - stock < 0.000001 THEN 0.0 ELSE rate * 7 - stock END AS recommended_order FROM rates
+"""
+PERPETUAL_INVENTORY_SQL = _REPAIRED + _RECORDED.replace("WITH entries", ", entries", 1) + """
+, days AS (
+  SELECT date, sku_id FROM counts UNION SELECT date, sku_id FROM counted_supply UNION SELECT date, sku_id FROM recorded
+),
+booked AS (
+  SELECT d.date, d.sku_id, c.stock AS counted_stock, coalesce(s.supply, 0.0) AS supply, coalesce(r.units, 0.0) AS units
+  FROM days d LEFT JOIN counts c USING (date, sku_id) LEFT JOIN counted_supply s USING (date, sku_id) LEFT JOIN recorded r USING (date, sku_id)
+),
+since AS (
+  SELECT b.date, b.sku_id, p.date AS from_date, p.stock AS from_stock FROM booked b ASOF JOIN counts p ON b.sku_id = p.sku_id AND b.date > p.date
+),
+moved AS (
+  SELECT s.date, s.sku_id, any_value(s.from_stock) + sum(b.supply - b.units) AS expected
+  FROM since s JOIN booked b ON b.sku_id = s.sku_id AND b.date > s.from_date AND b.date <= s.date GROUP BY s.date, s.sku_id
+),
+final AS (
+  SELECT b.*, CASE WHEN abs(m.expected) < 0.000001 THEN 0.0 ELSE m.expected END AS expected_stock
+  FROM booked b LEFT JOIN moved m USING (date, sku_id)
+)
+SELECT *, CASE WHEN abs(counted_stock - expected_stock) < 0.000001 THEN 0.0 ELSE counted_stock - expected_stock END AS deviation,
+       coalesce(counted_stock, expected_stock) AS book_stock FROM final
+"""
+SKU_MASTER_SQL = INVENTORY_CTES + """
+, sources AS (
+  SELECT sku_id AS t, date, 1 AS c, 0 AS d, 0 AS s FROM readings
+  UNION ALL SELECT sku_id, date, 0, 1, 0 FROM supply_once
+  UNION ALL SELECT nullif(""" + _trim("sku_id") + """, ''), sold_on, 0, 0, 1 FROM sales_feed
+),
+names AS (
+  SELECT regexp_replace(sku_id, '\\.0$', '') AS sku_id, product FROM readings_pos WHERE product IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY regexp_replace(sku_id, '\\.0$', '') ORDER BY date DESC,
+    CASE time_of_day WHEN 'evening' THEN 2 WHEN 'morning' THEN 1 ELSE 0 END DESC, path DESC, row_no DESC, file_id DESC) = 1
+),
+master AS (
+  SELECT regexp_replace(t, '\\.0$', '') AS sku_id, count(DISTINCT t) AS spellings, min(date) AS first_date, max(date) AS last_date,
+         max(c) = 1 AS counted, max(d) = 1 AS delivered, max(s) = 1 AS sold
+  FROM sources WHERE t IS NOT NULL GROUP BY 1
+)
+SELECT m.sku_id, n.product, spellings, first_date, last_date, counted, delivered, sold
+FROM master m LEFT JOIN names n ON m.sku_id = n.sku_id WHERE m.sku_id <> ''
+"""
 SECTION_SHRINKAGE_SQL = _REPAIRED + _RECORDED.replace("WITH entries", ", entries", 1) + """
 , sections AS (
   SELECT nullif(""" + _trim("raw_sku_id") + """, '') AS sku_id, min(s) AS least, max(s) AS most
