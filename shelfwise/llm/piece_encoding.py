@@ -236,7 +236,10 @@ def encode(docs: DataFrame, pieces: Pieces, text: str = "text", decoded: str | N
 
     # Dealt out by word once: the encoder and the join read the same shuffle.  The test of
     # "first" is always true; it keeps the encoder's side from asking for other columns.
-    used = docs.select(text).mapInArrow(list_words, "block long, word string").repartition("word")
+    # A word takes little room until its lattice is spread out, so its partitions must not be
+    # merged by their size: their number is given.
+    tasks = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    used = docs.select(text).mapInArrow(list_words, "block long, word string").repartition(tasks, "word")
     different = used.groupBy("word").agg(F.min("block").alias("first")).where("first is not null").select("word")
     encoded = encode_words(different, pieces)
 
