@@ -118,7 +118,7 @@ class InventoryPlan:
 
     @cached_property
     def velocity(self) -> DataFrame:
-        return REC.velocity_classes(self.ledger)
+        return REC.velocity_classes(self.ledger_plan)
 
     @cached_property
     def latest_date_recommendations(self) -> DataFrame:

@@ -118,7 +118,7 @@ def stock_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger rows with sales one and two rows back."""
-    return _plan(spark, data_dir).features
+    return L.lag_features(_plan(spark, data_dir).ledger_plan)
 
 
 # -- advice ----------------------------------------------------------------------
@@ -210,7 +210,8 @@ def top_overstock_by_cover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-SKU mean of the stand-in prediction (lag_1 + lag_2) / 2."""
-    return _plan(spark, data_dir).stand_in_forecast
+    features = L.lag_features(_plan(spark, data_dir).ledger_plan)
+    return REC.mean_forecast(REC.stand_in_predictions(features))
 
 
 def ml_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
