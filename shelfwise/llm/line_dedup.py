@@ -8,16 +8,18 @@ one (position), and if a 64-bit parity sketch doesn't already show too many
 differing words; the candidate's full word sets then decide.
 
 Equal lines are folded into one class first.  A line needs one similar earlier
-line to go, so each is first checked against the few earliest candidates of its
-words, and just the lines left undecided against all of them.
+line to go, so each is first checked against the likeliest of the few earliest
+candidates of its words, and just the lines left undecided against all of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,10 @@ _SEGMENT = 1 << 16
 #: Partners a line is checked against for each shared word before all others are looked at.
 _FIRST_PARTNERS = 3
 _LEVEL_BITS = np.uint64(59)
+_PAIR = ["later_doc", "later_line", "earlier_doc", "earlier_line"]
+#: Size of the tables that tell which rows a join may need.
+_SPOT_BITS = 23
+_SPOT_SHIFT = np.uint64(64 - _SPOT_BITS)
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -80,6 +86,17 @@ def word_frequencies(docs: DataFrame) -> np.ndarray:
     return np.minimum(levels, 31)
 
 
+def _by_group_and_word(group: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Order by group, then word: by one number of both, unless two words agree in all bits that fit in."""
+    bits = int(group[-1]).bit_length() if len(group) else 0
+    key = (group.astype(np.uint64) << np.uint64(64 - bits)) | (word >> np.uint64(bits)) if bits else word
+    order = np.argsort(key)
+    tied = key[order[1:]] == key[order[:-1]]
+    if (word[order[1:]][tied] != word[order[:-1]][tied]).any():
+        return np.lexsort((word, group))
+    return order
+
+
 def _line_sets(texts: pa.Array, levels: np.ndarray) -> tuple[np.ndarray, ...]:
     """(text, line, first word, size) of every line with words, and all their different words, rare ones first."""
     text, line, word = _words(texts)
@@ -87,7 +104,7 @@ def _line_sets(texts: pa.Array, levels: np.ndarray) -> tuple[np.ndarray, ...]:
     word = (level << _LEVEL_BITS) | (word >> np.uint64(64 - int(_LEVEL_BITS)))
     new_line = np.concatenate(([True], (text[1:] != text[:-1]) | (line[1:] != line[:-1]))) if len(text) else np.zeros(0, bool)
     group = np.cumsum(new_line)
-    order = np.lexsort((word, group))
+    order = _by_group_and_word(group, word)
     group, word = group[order], word[order]
     fresh = np.concatenate(([True], (group[1:] != group[:-1]) | (word[1:] != word[:-1]))) if len(word) else new_line
     group, word = group[fresh], word[fresh]
@@ -120,21 +137,31 @@ def _classes(docs: DataFrame, levels, similarity: float) -> DataFrame:
                         pa.array(mix(total + size.astype(np.uint64)).view(np.int64)),
                         pa.array(size.astype(np.int32)),
                         pa.array(parity.view(np.int64)),
-                        pa.ListArray.from_arrays(offsets, pa.array(word[meets].view(np.int64))),
+                        # Half a hash will do to meet on; the full sets decide.
+                        pa.ListArray.from_arrays(offsets, pa.array(word[meets].astype(np.uint32).view(np.int32))),
                         pa.ListArray.from_arrays(offsets, pa.array(position[meets].astype(np.int32))),
                     ],
                     ["doc_id", "line", "line_set", "size", "parity", "words", "positions"],
                 )
 
-    schema = "doc_id long, line int, line_set long, size int, parity long, words array<long>, positions array<int>"
+    schema = "doc_id long, line int, line_set long, size int, parity long, words array<int>, positions array<int>"
     return docs.mapInArrow(compute, schema)
 
 
+def _folded(lines: DataFrame) -> DataFrame:
+    """One row per class of equal lines, with the place of its first line."""
+    return lines.groupBy("line_set").agg(
+        F.min(F.struct("doc_id", "line")).alias("first"),
+        *[F.any_value(c).alias(c) for c in ("size", "parity", "words", "positions")],
+    )
+
+
 def _candidates(classes: DataFrame, similarity: float, most: int | None) -> DataFrame:
     """Pairs (later, earlier) of lines, each a (doc_id, line), that pass all filters, for ``open`` classes.
 
-    With ``most`` each line gets at most so many partners for each shared word,
-    the earliest, and ``more`` says whether that may have left some out.
+    ``distance`` is how many bits of their sketches differ.  With ``most`` each
+    line gets at most so many partners for each shared word, the earliest, and
+    ``more`` says whether that may have left some out.
     """
     # Few narrow columns, as every line is sent once for each of its words.
     rows = classes.select("first", "size", "parity", "open", F.explode(F.arrays_zip("words", "positions")).alias("at")).select(
@@ -144,7 +171,7 @@ def _candidates(classes: DataFrame, similarity: float, most: int | None) -> Data
         (F.shiftleft(F.col("size").cast("long"), 32) + F.col("at.positions")).alias("size_position"),
         "parity",
     )
-    names = ["later_doc", "later_line", "earlier_doc", "earlier_line", "more"]
+    names = [*_PAIR, "distance", "more"]
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [[c.to_numpy() for c in b.columns] for b in batches if b.num_rows]
@@ -154,74 +181,127 @@ def _candidates(classes: DataFrame, similarity: float, most: int | None) -> Data
         order = np.lexsort((columns[2], columns[1], columns[0]))
         word, doc, line_open, both, parity = (c[order] for c in columns)
         line, open_, size, position = line_open >> 1, line_open & 1, both >> 32, both & 0xFFFFFFFF
+        # Too few words follow the shared one if it stands late in both lines, so
+        # a line where it does looks through those only where it stands early.
+        early = size - position >= 2 * similarity / (1 + similarity) * size - 1e-9
+        before = np.concatenate(([0], np.cumsum(early)))
+        partners = np.concatenate((np.arange(len(word)), np.flatnonzero(early)))
         begin = np.searchsorted(word, word, "left")
-        later = np.flatnonzero((open_ == 1) & (begin < np.arange(len(word))))
+        stop = np.where(early, np.arange(len(word)), len(word) + before[:-1])
+        begin = np.where(early, begin, len(word) + before[begin])
+        later = np.flatnonzero((open_ == 1) & (begin < stop))
         found = np.zeros(len(word), np.int32)
         step = 0
         while len(later):
-            earlier = begin[later] + step
+            earlier = partners[begin[later] + step]
             total = size[later] + size[earlier]
             need = np.ceil(similarity / (1 + similarity) * total - 1e-9)
+            distance = np.bitwise_count((parity[later] ^ parity[earlier]).view(np.uint64)).astype(np.int32)
             fits = np.minimum(size[later] - position[later], size[earlier] - position[earlier]) >= need
-            fits &= np.bitwise_count((parity[later] ^ parity[earlier]).view(np.uint64)) <= total - 2 * need
+            fits &= distance <= total - 2 * need
             x, y = later[fits], earlier[fits]
             found[x] += 1
             if len(x):
                 more = found[x] == most if most else np.zeros(len(x), bool)
-                yield pa.record_batch([pa.array(c) for c in (doc[x], line[x], doc[y], line[y], more)], names)
+                yield pa.record_batch([pa.array(c) for c in (doc[x], line[x], doc[y], line[y], distance[fits], more)], names)
             step += 1
-            going = begin[later] + step < later
+            going = begin[later] + step < stop[later]
             later = later[going & (found[later] < most) if most else going]
 
-    pairs = rows.repartition("word").mapInArrow(
-        pair, "later_doc long, later_line long, earlier_doc long, earlier_line long, more boolean"
+    return rows.repartition("word").mapInArrow(
+        pair, "later_doc long, later_line long, earlier_doc long, earlier_line long, distance int, more boolean"
     )
-    return pairs.groupBy(*names[:4]).agg(F.max("more").alias("more"))
 
 
-def _only_likely(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Drop most documents whose id is not in ``ids`` before their texts are shuffled.
+def _likeliest(pairs: DataFrame) -> DataFrame:
+    """One pair for each later line, that with the closest sketches; ``more``: whether there may be others."""
+    partner = F.struct("distance", "earlier_doc", "earlier_line")
+    best = pairs.groupBy("later_doc", "later_line").agg(
+        F.min(partner).alias("best"), (F.max("more") | (F.min(partner) != F.max(partner))).alias("more")
+    )
+    return best.select("later_doc", "later_line", "best.earlier_doc", "best.earlier_line", "more")
+
+
+def _mark(rows: DataFrame, spots: Callable[[pa.RecordBatch], np.ndarray]) -> Broadcast:
+    """A table of fixed size for all tasks, True at the ``spots`` (hashes) of the rows.
 
-    A table of fixed size with one bit per hashed id is sent to all tasks; a
-    document passes if its bit is set.  The join that follows is exact.
+    It drops most rows that no join needs before they are shuffled; the join
+    that follows is exact.
     """
-    bits = 1 << 23
-    bit = F.pmod(F.xxhash64("doc_id"), F.lit(bits)).cast("int")
-    table = np.zeros(bits, bool)
-    used = ids.select(bit.alias("bit")).distinct()
+
+    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([pa.array(np.unique(spots(batch) >> _SPOT_SHIFT).astype(np.int32))], ["bit"])
+
+    table = np.zeros(1 << _SPOT_BITS, bool)
+    used = rows.mapInArrow(bits, "bit int").distinct()
     for row in used.groupBy(F.shiftright("bit", 15)).agg(F.collect_list("bit").alias("set")).toLocalIterator():
         table[row.set] = True
-    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(table))
+    return rows.sparkSession.sparkContext.broadcast(np.packbits(table))
+
+
+def _is_marked(table: np.ndarray, spots: np.ndarray) -> np.ndarray:
+    at = (spots >> _SPOT_SHIFT).astype(np.int64)
+    return ((table[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1).astype(bool)
+
+
+def _place_spots(doc: np.ndarray, line: np.ndarray) -> np.ndarray:
+    return mix(mix(doc.astype(np.int64).view(np.uint64)) + line.astype(np.uint64))
+
+
+def _meeting_spots(batch: pa.RecordBatch, similarity: float, steps: tuple[int, ...]) -> np.ndarray:
+    """A hash of each word with its line's size class; similar lines are at most one class apart."""
+    words = batch.column("words")
+    size = np.repeat(batch.column("size").to_numpy(), pc.list_value_length(words).to_numpy())
+    kind = np.floor(np.log(size) / max(-np.log(similarity), 0.1) + 1e-9).astype(np.int64) + 1
+    word = words.flatten().to_numpy().view(np.uint32).astype(np.uint64) << np.uint64(32)
+    return np.concatenate([mix(word + (kind + step).astype(np.uint64)) for step in steps])
+
+
+def _able_to_meet(lines: DataFrame, undecided: DataFrame, similarity: float) -> DataFrame:
+    """The lines, each with only those words on which it may meet an undecided line of similar size."""
+    sought = lines.join(undecided, ["doc_id", "line"], "left_semi").select("size", "words")
+    marks = _mark(sought, lambda batch: _meeting_spots(batch, similarity, (-1, 0, 1)))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.column("bit").to_numpy()
-            passes = (shared.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1
-            yield batch.filter(pa.array(passes.astype(bool))).select(["doc_id", "text"])
+            passes = _is_marked(marks.value, _meeting_spots(batch, similarity, (0,)))
+            counts = pc.list_value_length(batch.column("words")).to_numpy()
+            owner = np.repeat(np.arange(len(counts)), counts)[passes]
+            offsets = pa.array(np.concatenate(([0], np.cumsum(np.bincount(owner, minlength=len(counts))))).astype(np.int32))
+            lists = [pa.ListArray.from_arrays(offsets, batch.column(c).flatten().filter(pa.array(passes))) for c in ("words", "positions")]
+            picked = pa.record_batch([*batch.columns[:-2], *lists], batch.schema.names)
+            yield picked.filter(pa.array(np.diff(offsets.to_numpy()) > 0))
 
-    return docs.select("doc_id", "text", bit.alias("bit")).mapInArrow(pick, "doc_id long, text string")
+    return lines.mapInArrow(pick, lines.schema)
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, levels, similarity: float) -> DataFrame:
     """(doc_id, line) of the later lines whose full word sets are similar enough to the earlier ones."""
     ends = F.array(*[F.struct(F.col(f"{k}_doc").alias("doc_id"), F.col(f"{k}_line").alias("line")) for k in ("later", "earlier")])
-    places = pairs.select(F.explode(ends).alias("at")).groupBy("at.doc_id").agg(F.collect_set("at.line").alias("lines"))
+    places = pairs.select(F.explode(ends).alias("at")).select("at.doc_id", "at.line")
+    asked = _mark(places, lambda batch: _place_spots(*(c.to_numpy() for c in batch.columns)))
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
-                text, line, first, size, word = _line_sets(part.column("text"), levels.value)
-                asked = {(i, n) for i, lines in enumerate(part.column("lines").to_pylist()) for n in lines}
-                picked = [k for k, at in enumerate(zip(text.tolist(), line.tolist())) if at in asked]
-                words = [word[first[k] : first[k] + size[k]].view(np.int64) for k in picked]
+                data, offsets = text_bytes(part.column("text"))
+                # Cut after each line feed and at the end of each text.
+                breaks = np.flatnonzero(data == 10) + 1
+                cuts = np.sort(np.concatenate((offsets[:-1], breaks)))
+                owner = np.sort(np.concatenate((np.arange(part.num_rows), np.searchsorted(offsets[1:], breaks - 1, "right"))))
+                line = np.arange(len(owner)) - np.searchsorted(owner, owner, "left")
+                doc = part.column("doc_id").to_numpy()[owner]
+                picked = np.flatnonzero(_is_marked(asked.value, _place_spots(doc, line)))
+                buffers = [None, pa.py_buffer(np.append(cuts, len(data))), pa.py_buffer(data)]
+                texts = pa.Array.from_buffers(pa.large_string(), len(owner), buffers).take(pa.array(picked))
+                text, _, first, _, word = _line_sets(texts, levels.value)
+                words = pa.ListArray.from_arrays(pa.array(np.append(first, len(word)).astype(np.int32)), pa.array(word.view(np.int64)))
                 yield pa.record_batch(
-                    [part.column("doc_id").take(pa.array(text[picked])), pa.array(line[picked]), pa.array(words, pa.list_(pa.int64()))],
-                    ["doc_id", "line", "words"],
+                    [pa.array(doc[picked[text]]), pa.array(line[picked[text]]), words], ["doc_id", "line", "words"]
                 )
 
-    sets = _only_likely(docs, places).join(places, "doc_id").select("doc_id", "text", "lines").mapInArrow(
-        compute, "doc_id long, line long, words array<long>"
-    ).dropDuplicates(["doc_id", "line"]).checkpoint()
+    sets = docs.mapInArrow(compute, "doc_id long, line long, words array<long>").dropDuplicates(["doc_id", "line"])
     side = lambda k: sets.select(F.col("doc_id").alias(f"{k}_doc"), F.col("line").alias(f"{k}_line"), F.col("words").alias(f"{k}_words"))
     common = F.size(F.array_intersect("later_words", "earlier_words"))
     similar = common >= similarity * (F.size("later_words") + F.size("earlier_words") - common) - 1e-9
@@ -246,18 +326,15 @@ def repeated_lines(docs: DataFrame, text: str = "text", similarity: float = SIMI
     stored = fresh_dir(checkpoint_dir(spark), "lines")
     _classes(source, levels, similarity).write.parquet(stored)
     lines = spark.read.parquet(stored)
-    classes = lines.groupBy("line_set").agg(
-        F.min(F.struct("doc_id", "line")).alias("first"),
-        *[F.any_value(c).alias(c) for c in ("size", "parity", "words", "positions")],
-    )
-    pairs = _candidates(classes.withColumn("open", F.lit(True)), similarity, _FIRST_PARTNERS).checkpoint()
+    pairs = _likeliest(_candidates(_folded(lines).withColumn("open", F.lit(True)), similarity, _FIRST_PARTNERS)).checkpoint()
     near = _verified(pairs, source, levels, similarity).checkpoint()
-    later = pairs.where("more").select(F.col("later_doc").alias("doc_id"), F.col("later_line").alias("line")).distinct()
+    later = pairs.where("more").select(F.col("later_doc").alias("doc_id"), F.col("later_line").alias("line"))
     undecided = later.join(near, ["doc_id", "line"], "left_anti").checkpoint()
     if not undecided.isEmpty():
         place = undecided.select(F.struct("doc_id", F.col("line").cast("int").alias("line")).alias("first"), F.lit(True).alias("open"))
-        marked = classes.join(place, "first", "left").fillna(False, ["open"])
-        others = _candidates(marked, similarity, None).join(pairs.drop("more"), pairs.columns[:4], "left_anti").checkpoint()
+        able = _folded(_able_to_meet(lines, undecided, similarity))
+        marked = able.join(place, "first", "left").fillna(False, ["open"])
+        others = _candidates(marked, similarity, None).select(*_PAIR).distinct().join(pairs, _PAIR, "left_anti").checkpoint()
         near = near.union(_verified(others, source, levels, similarity)).checkpoint()
     firsts = lines.groupBy("line_set").agg(F.min(F.struct("doc_id", "line")).alias("first"))
     verdicts = firsts.join(
