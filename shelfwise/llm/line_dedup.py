@@ -214,12 +214,9 @@ def _candidates(classes: DataFrame, similarity: float, most: int | None) -> Data
 
 
 def _likeliest(pairs: DataFrame) -> DataFrame:
-    """One pair for each later line, that with the closest sketches; ``more``: whether there may be others."""
-    partner = F.struct("distance", "earlier_doc", "earlier_line")
-    best = pairs.groupBy("later_doc", "later_line").agg(
-        F.min(partner).alias("best"), (F.max("more") | (F.min(partner) != F.max(partner))).alias("more")
-    )
-    return best.select("later_doc", "later_line", "best.earlier_doc", "best.earlier_line", "more")
+    """One pair for each later line, that with the closest sketches."""
+    best = pairs.groupBy("later_doc", "later_line").agg(F.min(F.struct("distance", "earlier_doc", "earlier_line")).alias("best"))
+    return best.select("later_doc", "later_line", "best.earlier_doc", "best.earlier_line")
 
 
 def _mark(rows: DataFrame, spots: Callable[[pa.RecordBatch], np.ndarray]) -> Broadcast:
@@ -326,16 +323,20 @@ def repeated_lines(docs: DataFrame, text: str = "text", similarity: float = SIMI
     stored = fresh_dir(checkpoint_dir(spark), "lines")
     _classes(source, levels, similarity).write.parquet(stored)
     lines = spark.read.parquet(stored)
-    pairs = _likeliest(_candidates(_folded(lines).withColumn("open", F.lit(True)), similarity, _FIRST_PARTNERS)).checkpoint()
-    near = _verified(pairs, source, levels, similarity).checkpoint()
-    later = pairs.where("more").select(F.col("later_doc").alias("doc_id"), F.col("later_line").alias("line"))
-    undecided = later.join(near, ["doc_id", "line"], "left_anti").checkpoint()
+    pairs = _candidates(_folded(lines).withColumn("open", F.lit(True)), similarity, _FIRST_PARTNERS).checkpoint()
+    likeliest = _likeliest(pairs).checkpoint()
+    near = _verified(likeliest, source, levels, similarity).checkpoint()
+    done = near.select(F.col("doc_id").alias("later_doc"), F.col("line").alias("later_line"))
+    left = pairs.join(done, ["later_doc", "later_line"], "left_anti").checkpoint()
+    others = left.select(*_PAIR)
+    undecided = left.where("more").select(F.col("later_doc").alias("doc_id"), F.col("later_line").alias("line")).distinct()
     if not undecided.isEmpty():
         place = undecided.select(F.struct("doc_id", F.col("line").cast("int").alias("line")).alias("first"), F.lit(True).alias("open"))
         able = _folded(_able_to_meet(lines, undecided, similarity))
         marked = able.join(place, "first", "left").fillna(False, ["open"])
-        others = _candidates(marked, similarity, None).select(*_PAIR).distinct().join(pairs, _PAIR, "left_anti").checkpoint()
-        near = near.union(_verified(others, source, levels, similarity)).checkpoint()
+        others = others.union(_candidates(marked, similarity, None).select(*_PAIR))
+    others = others.distinct().join(likeliest, _PAIR, "left_anti").checkpoint()
+    near = near.union(_verified(others, source, levels, similarity)).checkpoint()
     firsts = lines.groupBy("line_set").agg(F.min(F.struct("doc_id", "line")).alias("first"))
     verdicts = firsts.join(
         near.select(F.struct("doc_id", F.col("line").cast("int").alias("line")).alias("first"), F.lit(True).alias("near")), "first", "left"
