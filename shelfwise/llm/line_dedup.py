@@ -230,16 +230,18 @@ def _mark(rows: DataFrame, spots: Callable[[pa.RecordBatch], np.ndarray]) -> Bro
         for batch in batches:
             yield pa.record_batch([pa.array(np.unique(spots(batch) >> _SPOT_SHIFT).astype(np.int32))], ["bit"])
 
-    table = np.zeros(1 << _SPOT_BITS, bool)
-    used = rows.mapInArrow(bits, "bit int").distinct()
-    for row in used.groupBy(F.shiftright("bit", 15)).agg(F.collect_list("bit").alias("set")).toLocalIterator():
-        table[row.set] = True
-    return rows.sparkSession.sparkContext.broadcast(np.packbits(table))
+    # The executors put bitmaps of 4 KB together; all of them make up the table.
+    at = F.col("bit") + 1
+    maps = rows.mapInArrow(bits, "bit int").groupBy(F.bitmap_bucket_number(at)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)))
+    table = np.zeros((1 << _SPOT_BITS) // 8, np.uint8)
+    for number, bitmap in maps.collect():
+        table[(number - 1) * len(bitmap) : number * len(bitmap)] = np.frombuffer(bitmap, np.uint8)
+    return rows.sparkSession.sparkContext.broadcast(table)
 
 
 def _is_marked(table: np.ndarray, spots: np.ndarray) -> np.ndarray:
     at = (spots >> _SPOT_SHIFT).astype(np.int64)
-    return ((table[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1).astype(bool)
+    return ((table[at >> 3] >> (at & 7).astype(np.uint8)) & 1).astype(bool)
 
 
 def _place_spots(doc: np.ndarray, line: np.ndarray) -> np.ndarray:

@@ -37,5 +37,15 @@ def test_matches_all_pairs(spark):
     assert text == "a b c d"
 
 
+def test_template_lines_and_cut_partner_lists(spark):
+    # Invented lines: a template whose lines share 17 of 20 words and never
+    # match, and a family in which many lines come close before one matches.
+    template = [" ".join([f"a{i}", f"b{i}", f"c{i}", *(f"t{k}" for k in range(17))]) for i in range(300)]
+    family = [" ".join(f"f{k}" if k != i % 20 and k != (i * 7 + 3) % 20 else f"x{i % 9}" for k in range(20)) for i in range(120)]
+    rows = [(i, "\n".join(lines)) for i, lines in enumerate(zip(template, [*family, *family[::-1], *family[:60]]))]
+    removed = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.lines for r in removed.collect()} == plain_removal(rows)
+
+
 def test_empty_table(spark):
     assert line_dedup.repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
