@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
+
+from shelfwise.sources import xlsx
 from shelfwise.sources.xlsx import read_first_sheet, scan_workbook_records, split_records
 from tests.xlsx_writer import write_xlsx
 
@@ -44,3 +47,18 @@ def test_scan_follows_folder_rules(spark, tmp_path):
     assert good["header"] == ["sku_id", "product", "qty"] and good["sheets"] == ["Лист1"]
     lines = sorted((r["row_no"], r["cells"]) for r in rows.where(rows.file_id == good["file_id"]).collect())
     assert lines == [(1, ["1", "A", "5"]), (2, ["2", "B", " 7 "])]
+
+
+def test_lines_are_handed_on_in_blocks(tmp_path, monkeypatch):
+    monkeypatch.setattr(xlsx, "LINES_PER_BLOCK", 3)
+    contents = []
+    for n in (0, 1, 2, 7):
+        write_xlsx(tmp_path / f"{n}.xlsx", [["sku_id", "count"], *[[str(i), "1"] for i in range(n)]])
+        contents.append((tmp_path / f"{n}.xlsx").read_bytes())
+    contents.insert(2, b"made-up damaged file")
+    files = pd.DataFrame({"path": list("abcde"), "modificationTime": pd.Timestamp(0), "length": 1, "content": contents})
+    blocks = list(xlsx._decode_batches(iter([files])))
+    assert max(len(b) for b in blocks) == 3
+    records = [(r.path, None if pd.isna(r.row_no) else int(r.row_no)) for b in blocks for r in b.itertuples()]
+    lines = {"a": 0, "b": 1, "c": 0, "d": 2, "e": 7}
+    assert records == [(path, i or None) for path, n in lines.items() for i in range(n + 1)]
