@@ -110,3 +110,29 @@ def test_stockout_calendar_matches_brute_force(spark):
         assert got[sku]["days_to_stockout"] == expected_day, sku
         assert got[sku]["stockout_date"] == expected_date, sku
     assert got["a"]["horizon_sales"] == 10.0 and got["d"]["horizon_sales"] is None
+
+
+def test_equal_rows_are_drawn_one_by_one_but_kept_as_one(spark):
+    rows = [(f"s{i}", day(3), float(i % 2), float(i % 3), 0.0) for i in range(6000)]
+    features = spark.createDataFrame(rows, FEATURES)
+    folded = features.groupBy("lag_1", "lag_2", "sales").agg(F.count(F.lit(1)).alias("rows"))
+    settings = FC.ForestSettings(num_trees=30)
+    samples = FC._bootstrap_samples(folded, ["lag_1", "lag_2"], "sales", settings).toPandas()
+    assert sorted(samples["lag_1"]) == [0.0, 1.0, 2.0]
+    drawn = samples[[f"n_{t}" for t in range(30)]].to_numpy()
+    assert len(np.unique(drawn)) > 30 and (abs(drawn - 2000) < 6 * 2000**0.5).all()
+    assert (abs(samples[[f"y_{t}" for t in range(30)]] - 0.5) < 0.1).all(axis=None)
+
+
+def test_a_frequent_value_takes_one_bin_only(spark):
+    rows = [("a", day(3), 0.0, max(0.0, i - 899.0), 5.0) for i in range(1000)]
+    edges = FC.bin_edges(spark.createDataFrame(rows, FEATURES), ["lag_1", "lag_2"], 1000, 64)
+    assert edges[0][0] == 0.0 and 50 < len(edges[0]) <= 64 and edges[1] == [5.0]
+
+
+def test_forest_averages_all_its_trees(spark):
+    rows = [(f"s{i}", day(3), 3.0 + i % 2, float(i % 2), 0.0) for i in range(400)]
+    features = spark.createDataFrame(rows, FEATURES)
+    for trees in (3, 50):
+        scored = FC.predict(FC.fit_forest(features, settings=FC.ForestSettings(num_trees=trees)), features)
+        assert scored.agg(F.max(F.abs(F.col("sales") - F.col("predicted_sales")))).first()[0] < 1e-9
