@@ -67,7 +67,7 @@ class InventoryPlan:
 
     @cached_property
     def snapshot(self) -> DataFrame:
-        return L.daily_snapshot(self.readings_with_position)
+        return L.daily_snapshot(R.readings_by_day(R.stock_lines(self.tables.workbooks, self.tables.stock_rows)))
 
     @cached_property
     def ledger_plan(self) -> DataFrame:

@@ -135,3 +135,13 @@ def test_latest_date_form_and_stand_in_forecast(spark):
     ml = {r["sku_id"]: r for r in REC.ml_recommendations(REC.baseline_recommendations(ledger), forecast).collect()}
     assert ml["g"]["predicted_sales"] is None and ml["g"]["ml_recommended_order"] == 0.0
     assert ml["g"]["difference"] == pytest.approx(2)
+
+
+def test_snapshot_moves_stock_lines_once(spark):
+    schema = "date DATE, sku_id STRING, time_of_day STRING, product STRING, stock DOUBLE, pos STRUCT<path: STRING, row_no INT, file_id BIGINT>"
+    lines = spark.createDataFrame(
+        [(day(1 + i % 3), f"s{i % 5}", "evening", "p", float(i % 7), (f"f{i % 4}", i, i % 4)) for i in range(300)], schema
+    )
+    by_day = L.daily_snapshot(R.readings_by_day(lines))
+    assert by_day._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(by_day.collect()) == sorted(L.daily_snapshot(R.readings_from_lines(lines)).collect())
