@@ -62,3 +62,30 @@ def test_lines_are_handed_on_in_blocks(tmp_path, monkeypatch):
     records = [(r.path, None if pd.isna(r.row_no) else int(r.row_no)) for b in blocks for r in b.itertuples()]
     lines = {"a": 0, "b": 1, "c": 0, "d": 2, "e": 7}
     assert records == [(path, i or None) for path, n in lines.items() for i in range(n + 1)]
+
+
+def test_small_and_large_parts_read_alike(tmp_path, monkeypatch):
+    rows = [["sku_id", "count"], ["1", None, "x"], [None, "2"]]
+    for shared in (False, True):
+        write_xlsx(tmp_path / "a.xlsx", rows, shared=shared)
+        data = (tmp_path / "a.xlsx").read_bytes()
+        for limit in (1 << 20, 0):
+            monkeypatch.setattr(xlsx, "WHOLE_PART_BYTES", limit)
+            assert read_first_sheet(data) == (["Лист1"], rows)
+
+
+def test_many_small_files_share_tasks(spark, tmp_path):
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    for kind in ("stocks", "supplies"):
+        os.makedirs(tmp_path / "raw" / kind)
+    for i in range(tasks + 5):
+        write_xlsx(tmp_path / "raw" / "supplies" / f"поставки_{i}.xlsx", [["sku_id", "count"], [str(i), "1"]])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    # Without sharing, every file would be a task.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1")
+    try:
+        records = scan_workbook_records(spark, str(tmp_path))
+        assert records.rdd.getNumPartitions() == tasks
+        assert sorted(int(r.cells[0]) for r in records.where("row_no = 1").collect()) == list(range(tasks + 5))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
