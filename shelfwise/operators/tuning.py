@@ -2,7 +2,8 @@
 
 Every candidate is trained on the same positional training rows and scored
 on the same test rows, so errors are comparable.  The loop over candidates
-runs on the driver; each fit and evaluation is a distributed MLlib job.
+runs on the driver; each fit and evaluation is a distributed MLlib job.  Equal
+rows are counted once for all candidates, which then read only the different ones.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ import itertools
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.operators.forecast import ForestSettings, fit_forest, holdout_split, predict
+from shelfwise.operators.forecast import EQUAL_ROWS, ForestSettings, count_equal_rows, fit_forest, holdout_split, predict
+from shelfwise.session import checkpoint_dir
 
 # Candidate settings: tree depth, split bins and features tried per split.
 DEPTHS = (5, 10)
@@ -29,16 +31,18 @@ def tune_forest(
 ) -> DataFrame:
     """One row per candidate: max_depth, max_bins, feature_subset, mae, rank (1 = best)."""
     spark = features.sparkSession
-    marked = holdout_split(features).persist()
+    checkpoint_dir(spark)
+    marked = count_equal_rows(holdout_split(features), "is_test", label, *ForestSettings().features).checkpoint()
     train = marked.where(~F.col("is_test"))
     test = marked.where(F.col("is_test"))
     results = []
     for depth, nbins, subset in itertools.product(depths, bins, subsets):
         settings = ForestSettings(max_depth=depth, max_bins=nbins, feature_subset=subset)
         model = fit_forest(train, label, settings)
-        err = predict(model, test, "_p").agg(F.avg(F.abs(F.col(label) - F.col("_p")))).first()[0]
+        off = F.abs(F.col(label) - F.col("_p"))
+        mean = F.sum(off * F.col(EQUAL_ROWS)) / F.sum(F.when(off.isNotNull(), F.col(EQUAL_ROWS)))
+        err = predict(model, test, "_p").agg(mean).first()[0]
         results.append((depth, nbins, subset, err))
-    marked.unpersist()
     df = spark.createDataFrame(
         results, "max_depth INT, max_bins INT, feature_subset STRING, mae DOUBLE"
     )

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators import forecast as FC
+from shelfwise.operators.tuning import tune_forest
 from tests.builders import day
 
 FEATURES = "sku_id STRING, date DATE, sales DOUBLE, lag_1 DOUBLE, lag_2 DOUBLE"
@@ -136,3 +137,25 @@ def test_forest_averages_all_its_trees(spark):
     for trees in (3, 50):
         scored = FC.predict(FC.fit_forest(features, settings=FC.ForestSettings(num_trees=trees)), features)
         assert scored.agg(F.max(F.abs(F.col("sales") - F.col("predicted_sales")))).first()[0] < 1e-9
+
+
+def test_counted_rows_give_the_same_forest(spark):
+    rng = np.random.default_rng(3)
+    rows = [(f"s{i}", day(3), float(a + b), float(a), float(b)) for i, (a, b) in enumerate(rng.integers(0, 6, (500, 2)))]
+    features = spark.createDataFrame(rows, FEATURES)
+    counted = FC.count_equal_rows(features, "sales", "lag_1", "lag_2")
+    assert counted.count() <= 36 and counted.agg(F.sum(FC.EQUAL_ROWS)).first()[0] == 500
+    settings = FC.ForestSettings(num_trees=4)
+    plain, same = (
+        sorted(map(tuple, FC.predict(FC.fit_forest(train, settings=settings), features).collect())) for train in (features, counted)
+    )
+    assert plain == same
+    assert FC.fit_forest(counted.limit(0), settings=settings) is None
+
+
+def test_tuning_weighs_errors_by_rows(spark):
+    # All training sales are 1, so every candidate predicts 1.  The last fifth is off by 0, 0, 0 and 4.
+    rows = [("a", day(1 + i), 1.0, 0.0, 0.0) for i in range(16)]
+    rows += [("b", day(1 + i), sales, 0.0, 0.0) for i, sales in enumerate((1.0, 1.0, 1.0, 5.0))]
+    tuned = tune_forest(spark.createDataFrame(rows, FEATURES), depths=(2,), bins=(8, 16), subsets=("all",)).collect()
+    assert [(r["max_bins"], r["mae"], r["rank"]) for r in tuned] == [(8, 1.0, 1), (16, 1.0, 2)]
