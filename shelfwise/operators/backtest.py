@@ -19,6 +19,7 @@ from shelfwise.functions.rules import DEFAULT_TARGET_DAYS, forecast_order_quanti
 from shelfwise.operators import forecast as FC
 from shelfwise.operators import ledger as L
 from shelfwise.operators import recommendations as REC
+from shelfwise.session import checkpoint_dir
 
 
 def week_start(day: Column) -> Column:
@@ -45,16 +46,20 @@ def retrain_weekly(
 
     Weeks that have fewer than two earlier rows are left out.  Only the
     number of rows per week reaches the driver, to know which weeks there
-    are; ``features`` are read once for each of them, so they should be stored.
-    As a fit is a chain of short jobs, several run side by side.
+    are.  Equal rows of a week are counted once, and every later fit reads only
+    the different ones.  ``features`` are read for each week's predictions, so
+    they should be stored.  As a fit is a chain of short jobs, several run side by side.
     """
-    per_week = features.groupBy(week_start(F.col("date")).alias("monday")).agg(F.count(F.lit(1)).alias("rows"))
+    checkpoint_dir(features.sparkSession)
+    monday_of = week_start(F.col("date")).alias("monday")
+    history = FC.count_equal_rows(features, monday_of, label, *settings.features).checkpoint()
+    per_week = history.groupBy("monday").agg(F.sum(FC.EQUAL_ROWS).alias("rows"))
     weeks = sorted(map(tuple, per_week.collect()))
     earlier = accumulate((rows for _, rows in weeks), initial=0)
     mondays = [monday for (monday, _), rows in zip(weeks, earlier) if rows >= 2]
 
     def fit(monday: date) -> WeeklyFit:
-        model = FC.fit_forest(features.where(F.col("date") < F.lit(monday)), label, settings)
+        model = FC.fit_forest(history.where(F.col("monday") < F.lit(monday)), label, settings)
         week = (F.col("date") >= F.lit(monday)) & (F.col("date") < F.lit(monday + timedelta(days=7)))
         return WeeklyFit(monday, model, FC.predict(model, features.where(week)).withColumn("week_start", F.lit(monday)))
 
