@@ -7,7 +7,7 @@ of the nodes that still have a neighbour are expected to remain after a round,
 whatever the shape of the graph, so a chain of n nodes takes about log n rounds.
 
 All steps are aggregations and joins over the edge list.  The parent table is
-checkpointed before it is joined: a join against a plain table can be split by
+stored before it is joined: a join against a plain table can be split by
 adaptive execution when one node holds a large share of the edges.
 """
 
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.session import checkpoint_dir
+from shelfwise.session import stored
 
 
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -26,16 +26,15 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     Self-loops, repeated and NULL edges are ignored, so a node that only has
     such edges is missing from the result; an empty edge list gives no rows.
     """
-    checkpoint_dir(edges.sparkSession)
     both = edges.select(F.col(a).alias("a"), F.col(b).alias("b")).where(F.col("a") != F.col("b"))
-    graph = both.union(both.select("b", "a")).distinct().checkpoint()
+    graph = stored(both.union(both.select("b", "a")).distinct(), "graph")
     mapping = None
     turn = 0
     while not graph.isEmpty():
         turn += 1
         parents = _parents(graph, turn)
-        mapping = parents if mapping is None else _follow(mapping, parents).checkpoint()
-        graph = _contract(graph, parents).checkpoint()
+        mapping = parents if mapping is None else stored(_follow(mapping, parents), "roots")
+        graph = stored(_contract(graph, parents), "graph")
     if mapping is None:
         return graph.select(F.col("a").alias("node"), F.col("b").alias("root"))
     return mapping
@@ -45,11 +44,9 @@ def _parents(graph: DataFrame, turn: int) -> DataFrame:
     """(node, root): the node that each node of the graph joins this round."""
     priority = lambda c: F.xxhash64(F.col(c), F.lit(turn))
     best = graph.groupBy("a").agg(F.min(F.struct(priority("b").alias("p"), F.col("b").alias("b"))).alias("n"))
-    joined = best.select(
-        F.col("a").alias("node"),
-        F.when(F.col("n.p") < priority("a"), F.col("n.b")).otherwise(F.col("a")).alias("root"),
-    ).checkpoint()
-    return _follow(_follow(joined, joined), joined).checkpoint()
+    root = F.when(F.col("n.p") < priority("a"), F.col("n.b")).otherwise(F.col("a")).alias("root")
+    joined = stored(best.select(F.col("a").alias("node"), root), "parents")
+    return stored(_follow(_follow(joined, joined), joined), "parents")
 
 
 def _follow(mapping: DataFrame, parents: DataFrame) -> DataFrame:

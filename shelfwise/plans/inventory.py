@@ -22,7 +22,7 @@ from shelfwise.operators import ledger as L
 from shelfwise.operators import readings as R
 from shelfwise.operators import recommendations as REC
 from shelfwise.operators import repaired as REP
-from shelfwise.session import InventoryTables, checkpoint_dir, fresh_dir, read_inventory_tables
+from shelfwise.session import InventoryTables, read_inventory_tables, stored
 from shelfwise.sources import workbooks as WB
 
 
@@ -43,11 +43,6 @@ class InventoryPlan:
     def spark(self) -> SparkSession:
         return self.tables.workbooks.sparkSession
 
-    def _stored(self, df: DataFrame, label: str) -> DataFrame:
-        path = fresh_dir(checkpoint_dir(self.spark), label)
-        df.write.parquet(path)
-        return self.spark.read.parquet(path)
-
     # -- inputs ----------------------------------------------------------
     @cached_property
     def validation_report(self) -> DataFrame:
@@ -77,7 +72,7 @@ class InventoryPlan:
     @cached_property
     def ledger(self) -> DataFrame:
         """The ledger for several readers: stored once as Parquet, so that each reads only its columns."""
-        return self._stored(self.ledger_plan, "ledger")
+        return stored(self.ledger_plan, "ledger")
 
     @cached_property
     def features(self) -> DataFrame:
@@ -86,7 +81,7 @@ class InventoryPlan:
     @cached_property
     def stored_features(self) -> DataFrame:
         """The feature rows for many readers."""
-        return self._stored(L.lag_features(self.ledger_plan), "features")
+        return stored(L.lag_features(self.ledger_plan), "features")
 
     # -- the ledger without reading errors ---------------------------------
     @cached_property
@@ -97,7 +92,7 @@ class InventoryPlan:
     @cached_property
     def counted_readings(self) -> DataFrame:
         """The same for several readers; stored, so that lines are decoded once."""
-        return self._stored(self.counted_readings_plan, "readings")
+        return stored(self.counted_readings_plan, "readings")
 
     @cached_property
     def counted_supply(self) -> DataFrame:

@@ -100,6 +100,16 @@ def test_a_long_chain_of_linked_products_is_one_group(spark):
     assert groups == {("0000", 300, 299), ("9999", 1, 0)}
 
 
+def test_planning_does_not_grow_with_the_rounds_of_a_graph(spark):
+    from shelfwise.operators.components import connected_components
+
+    chain = spark.range(400).select(F.col("id").cast("string").alias("a"), (F.col("id") + 1).cast("string").alias("b"))
+    roots = connected_components(chain)
+    # The estimated size in bytes; its digits double if each round hands its estimate on.
+    assert roots._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 63
+    assert (roots.count(), roots.select("root").distinct().count()) == (401, 1)
+
+
 def test_csv_round_trip_keeps_control_characters(spark, tmp_path):
     from shelfwise.sources.csv_files import read_csv, write_csv
 
