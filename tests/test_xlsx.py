@@ -6,6 +6,7 @@ import os
 
 import pandas as pd
 
+from shelfwise.plans import jobs
 from shelfwise.sources import xlsx
 from shelfwise.sources.xlsx import read_first_sheet, scan_workbook_records, split_records
 from tests.xlsx_writer import write_xlsx
@@ -49,6 +50,14 @@ def test_scan_follows_folder_rules(spark, tmp_path):
     assert lines == [(1, ["1", "A", "5"]), (2, ["2", "B", " 7 "])]
 
 
+def test_scanning_deliveries_leaves_stock_files_alone(spark, tmp_path):
+    os.makedirs(tmp_path / "raw" / "supplies")
+    write_xlsx(tmp_path / "raw" / "supplies" / "поставки_02.01.2024.xlsx", [["sku_id", "count"], ["1", "3"]])
+    # There is no stock folder, so listing it would fail.
+    lines = jobs.scan_supply_workbooks(spark, str(tmp_path)).collect()
+    assert [(r.path, r.row_no, r.sku_id, r.supply) for r in lines] == [("raw/supplies/поставки_02.01.2024.xlsx", 1, "1", "3")]
+
+
 def test_lines_are_handed_on_in_blocks(tmp_path, monkeypatch):
     monkeypatch.setattr(xlsx, "LINES_PER_BLOCK", 3)
     contents = []
