@@ -4,12 +4,13 @@ A line is the set of its words.  Words are ordered from rare to frequent.  Two
 lines with Jaccard similarity t or more must share a word among their first
 n - ceil(t n) + 1 words, so lines meet on those words only.  A meeting counts
 as a candidate if the sizes are close enough, if enough words follow the shared
-one (position), and if a 64-bit parity sketch doesn't already show too many
-differing words; the candidate's full word sets then decide.
+one (position), and if small sketches don't already show too many differing
+words; the candidate's full word sets then decide.
 
 Equal lines are folded into one class first.  A line needs one similar earlier
 line to go, so each is first checked against the likeliest of the few earliest
-candidates of its words, and just the lines left undecided against all of them.
+candidates of its words, and just the lines left undecided against all of them,
+on those words that had more.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ _ENTRIES = 1 << 22
 _SEGMENT = 1 << 16
 #: Partners a line is checked against for each shared word before all others are looked at.
 _FIRST_PARTNERS = 3
+#: Lines of so many words also get a sketch of counts, as 64 parities say little about them.
+_COUNTED_WORDS = 64
 _LEVEL_BITS = np.uint64(59)
 _PAIR = ["later_doc", "later_line", "earlier_doc", "earlier_line"]
 #: Size of the tables that tell which rows a join may need.
@@ -112,8 +115,31 @@ def _line_sets(texts: pa.Array, levels: np.ndarray) -> tuple[np.ndarray, ...]:
     return text[new_line], line[new_line], first, np.diff(np.append(first, len(word))), word
 
 
+def _count_sketches(word: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """For each long line, how many of its words fall into each of 16 classes, modulo 16; 0 for short lines."""
+    long = np.flatnonzero(size >= _COUNTED_WORDS)
+    inside = np.repeat(size >= _COUNTED_WORDS, size)
+    kind = (mix(word[inside] + np.uint64(5)) >> np.uint64(60)).astype(np.int64)
+    owner = np.repeat(np.arange(len(long)), size[long])
+    counts = np.bincount(owner * 16 + kind, minlength=16 * len(long)).reshape(-1, 16).astype(np.uint64) & np.uint64(15)
+    out = np.zeros(len(size), np.uint64)
+    out[long] = np.bitwise_or.reduce(counts << np.arange(0, 64, 4, dtype=np.uint64), axis=1)
+    return out
+
+
+def _count_distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """By how much two such sketches differ in all: never more than the lines differ in words."""
+    high, ones = np.uint64(0x8888888888888888), np.uint64(0x0F0F0F0F0F0F0F0F)
+    # Subtract all 16 counts at once without borrowing from the next, then take the shorter way round.
+    apart = ((a | high) - (b & ~high)) ^ ((a ^ ~b) & high)
+    negative = (apart & high) >> np.uint64(3)
+    apart = (apart ^ (negative * np.uint64(15))) + negative
+    pairs = (apart & ones) + ((apart >> np.uint64(4)) & ones)
+    return ((pairs * np.uint64(0x0101010101010101)) >> np.uint64(56)).astype(np.int32)
+
+
 def _classes(docs: DataFrame, levels, similarity: float) -> DataFrame:
-    """One row per line with words: place, set key, size, parity sketch and the words it can meet on."""
+    """One row per line with words: place, set key, size, sketches and the words it can meet on."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,14 +163,15 @@ def _classes(docs: DataFrame, levels, similarity: float) -> DataFrame:
                         pa.array(mix(total + size.astype(np.uint64)).view(np.int64)),
                         pa.array(size.astype(np.int32)),
                         pa.array(parity.view(np.int64)),
+                        pa.array(_count_sketches(word, size).view(np.int64)),
                         # Half a hash will do to meet on; the full sets decide.
                         pa.ListArray.from_arrays(offsets, pa.array(word[meets].astype(np.uint32).view(np.int32))),
                         pa.ListArray.from_arrays(offsets, pa.array(position[meets].astype(np.int32))),
                     ],
-                    ["doc_id", "line", "line_set", "size", "parity", "words", "positions"],
+                    ["doc_id", "line", "line_set", "size", "parity", "counts", "words", "positions"],
                 )
 
-    schema = "doc_id long, line int, line_set long, size int, parity long, words array<int>, positions array<int>"
+    schema = "doc_id long, line int, line_set long, size int, parity long, counts long, words array<int>, positions array<int>"
     return docs.mapInArrow(compute, schema)
 
 
@@ -152,34 +179,47 @@ def _folded(lines: DataFrame) -> DataFrame:
     """One row per class of equal lines, with the place of its first line."""
     return lines.groupBy("line_set").agg(
         F.min(F.struct("doc_id", "line")).alias("first"),
-        *[F.any_value(c).alias(c) for c in ("size", "parity", "words", "positions")],
+        *[F.any_value(c).alias(c) for c in ("size", "parity", "counts", "words", "positions")],
     )
 
 
+def _by_word_and_place(word: np.ndarray, doc: np.ndarray, line: np.ndarray) -> np.ndarray:
+    """Order by word, then document, then line: by one number of the last two and their rank, if they fit in."""
+    low, span = int(doc.min()), int(line.max()) + 1
+    if (int(doc.max()) - low + 1) * span >= 1 << 63 or len(word) >= 1 << 32:
+        return np.lexsort((line, doc, word))
+    order = np.argsort((doc - low) * span + line)
+    key = (word[order].astype(np.int64) << 32) | np.arange(len(word))
+    return order[np.argsort(key)]
+
+
 def _candidates(classes: DataFrame, similarity: float, most: int | None) -> DataFrame:
     """Pairs (later, earlier) of lines, each a (doc_id, line), that pass all filters, for ``open`` classes.
 
-    ``distance`` is how many bits of their sketches differ.  With ``most`` each
-    line gets at most so many partners for each shared word, the earliest, and
-    ``more`` says whether that may have left some out.
+    ``distance`` is by how many words they differ at least, as their sketches show.  With ``most`` each
+    line gets at most so many partners for each shared word, the earliest.  If
+    that may have left some out, ``word`` is the shared word and ``size`` the
+    later line's number of words; otherwise both are NULL.
     """
     # Few narrow columns, as every line is sent once for each of its words.
-    rows = classes.select("first", "size", "parity", "open", F.explode(F.arrays_zip("words", "positions")).alias("at")).select(
+    rows = classes.select("first", "size", "parity", "counts", "open", F.explode(F.arrays_zip("words", "positions")).alias("at")).select(
         F.col("at.words").alias("word"),
         F.col("first.doc_id").alias("doc_id"),
         (F.col("first.line") * 2 + F.col("open").cast("int")).cast("long").alias("line_open"),
         (F.shiftleft(F.col("size").cast("long"), 32) + F.col("at.positions")).alias("size_position"),
         "parity",
+        "counts",
     )
-    names = [*_PAIR, "distance", "more"]
+    names = [*_PAIR, "distance", "word", "size"]
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [[c.to_numpy() for c in b.columns] for b in batches if b.num_rows]
         if not parts:
             return
         columns = [np.concatenate(x) for x in zip(*parts)]
-        order = np.lexsort((columns[2], columns[1], columns[0]))
-        word, doc, line_open, both, parity = (c[order] for c in columns)
+        order = _by_word_and_place(*columns[:3])
+        word, doc, line_open, both, parity, counts = (c[order] for c in columns)
+        parity, counts = parity.view(np.uint64), counts.view(np.uint64)
         line, open_, size, position = line_open >> 1, line_open & 1, both >> 32, both & 0xFFFFFFFF
         # Too few words follow the shared one if it stands late in both lines, so
         # a line where it does looks through those only where it stands early.
@@ -196,20 +236,24 @@ def _candidates(classes: DataFrame, similarity: float, most: int | None) -> Data
             earlier = partners[begin[later] + step]
             total = size[later] + size[earlier]
             need = np.ceil(similarity / (1 + similarity) * total - 1e-9)
-            distance = np.bitwise_count((parity[later] ^ parity[earlier]).view(np.uint64)).astype(np.int32)
+            distance = np.bitwise_count(parity[later] ^ parity[earlier]).astype(np.int32)
             fits = np.minimum(size[later] - position[later], size[earlier] - position[earlier]) >= need
             fits &= distance <= total - 2 * need
+            long = np.flatnonzero(fits & (np.minimum(size[later], size[earlier]) >= _COUNTED_WORDS))
+            distance[long] = np.maximum(distance[long], _count_distance(counts[later[long]], counts[earlier[long]]))
+            fits[long] = distance[long] <= (total - 2 * need)[long]
             x, y = later[fits], earlier[fits]
             found[x] += 1
             if len(x):
-                more = found[x] == most if most else np.zeros(len(x), bool)
-                yield pa.record_batch([pa.array(c) for c in (doc[x], line[x], doc[y], line[y], distance[fits], more)], names)
+                done = found[x] != most if most else np.ones(len(x), bool)
+                cut = [pa.array(c, mask=done) for c in (word[x], size[x].astype(np.int32))]
+                yield pa.record_batch([*[pa.array(c) for c in (doc[x], line[x], doc[y], line[y], distance[fits])], *cut], names)
             step += 1
             going = begin[later] + step < stop[later]
             later = later[going & (found[later] < most) if most else going]
 
     return rows.repartition("word").mapInArrow(
-        pair, "later_doc long, later_line long, earlier_doc long, earlier_line long, distance int, more boolean"
+        pair, "later_doc long, later_line long, earlier_doc long, earlier_line long, distance int, word int, size int"
     )
 
 
@@ -248,24 +292,25 @@ def _place_spots(doc: np.ndarray, line: np.ndarray) -> np.ndarray:
     return mix(mix(doc.astype(np.int64).view(np.uint64)) + line.astype(np.uint64))
 
 
-def _meeting_spots(batch: pa.RecordBatch, similarity: float, steps: tuple[int, ...]) -> np.ndarray:
+def _meeting_spots(word: np.ndarray, size: np.ndarray, similarity: float, steps: tuple[int, ...]) -> np.ndarray:
     """A hash of each word with its line's size class; similar lines are at most one class apart."""
-    words = batch.column("words")
-    size = np.repeat(batch.column("size").to_numpy(), pc.list_value_length(words).to_numpy())
     kind = np.floor(np.log(size) / max(-np.log(similarity), 0.1) + 1e-9).astype(np.int64) + 1
-    word = words.flatten().to_numpy().view(np.uint32).astype(np.uint64) << np.uint64(32)
+    word = word.view(np.uint32).astype(np.uint64) << np.uint64(32)
     return np.concatenate([mix(word + (kind + step).astype(np.uint64)) for step in steps])
 
 
-def _able_to_meet(lines: DataFrame, undecided: DataFrame, similarity: float) -> DataFrame:
-    """The lines, each with only those words on which it may meet an undecided line of similar size."""
-    sought = lines.join(undecided, ["doc_id", "line"], "left_semi").select("size", "words")
-    marks = _mark(sought, lambda batch: _meeting_spots(batch, similarity, (-1, 0, 1)))
+def _able_to_meet(lines: DataFrame, sought: DataFrame, similarity: float) -> DataFrame:
+    """The lines, each with only those words on which it may meet a line of similar size.
+
+    ``sought`` holds the words and sizes (word, size) of the lines to meet.
+    """
+    marks = _mark(sought, lambda batch: _meeting_spots(*(c.to_numpy() for c in batch.columns), similarity, (-1, 0, 1)))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            passes = _is_marked(marks.value, _meeting_spots(batch, similarity, (0,)))
             counts = pc.list_value_length(batch.column("words")).to_numpy()
+            size = np.repeat(batch.column("size").to_numpy(), counts)
+            passes = _is_marked(marks.value, _meeting_spots(batch.column("words").flatten().to_numpy(), size, similarity, (0,)))
             owner = np.repeat(np.arange(len(counts)), counts)[passes]
             offsets = pa.array(np.concatenate(([0], np.cumsum(np.bincount(owner, minlength=len(counts))))).astype(np.int32))
             lists = [pa.ListArray.from_arrays(offsets, batch.column(c).flatten().filter(pa.array(passes))) for c in ("words", "positions")]
@@ -331,10 +376,11 @@ def repeated_lines(docs: DataFrame, text: str = "text", similarity: float = SIMI
     done = near.select(F.col("doc_id").alias("later_doc"), F.col("line").alias("later_line"))
     left = pairs.join(done, ["later_doc", "later_line"], "left_anti").checkpoint()
     others = left.select(*_PAIR)
-    undecided = left.where("more").select(F.col("later_doc").alias("doc_id"), F.col("later_line").alias("line")).distinct()
+    undecided = left.where("word is not null")
     if not undecided.isEmpty():
-        place = undecided.select(F.struct("doc_id", F.col("line").cast("int").alias("line")).alias("first"), F.lit(True).alias("open"))
-        able = _folded(_able_to_meet(lines, undecided, similarity))
+        first = F.struct(F.col("later_doc").alias("doc_id"), F.col("later_line").cast("int").alias("line"))
+        place = undecided.select(first.alias("first"), F.lit(True).alias("open")).distinct()
+        able = _folded(_able_to_meet(lines, undecided.select("word", "size"), similarity))
         marked = able.join(place, "first", "left").fillna(False, ["open"])
         others = others.union(_candidates(marked, similarity, None).select(*_PAIR))
     others = others.distinct().join(likeliest, _PAIR, "left_anti").checkpoint()

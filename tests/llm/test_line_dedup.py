@@ -49,3 +49,36 @@ def test_template_lines_and_cut_partner_lists(spark):
 
 def test_empty_table(spark):
     assert line_dedup.repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_long_lines_match_all_pairs(spark):
+    rng = np.random.default_rng(3)
+    base = [[f"w{i}" for i in rng.choice(900, rng.integers(50, 160), replace=False)] for _ in range(12)]
+    rows = []
+    for doc in range(120):
+        line = list(base[rng.integers(12)])
+        for at in rng.choice(len(line), rng.integers(0, len(line) // 5), replace=False):
+            line[at] = f"w{rng.integers(900)}"
+        rows.append((doc, " ".join(line)))
+    removed = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.lines for r in removed.collect()} == plain_removal(rows)
+
+
+def test_long_lines_with_a_few_words_in_common_are_no_candidates(spark):
+    # Invented lines of 150 words each, of which any two share about a fifth.
+    rng = np.random.default_rng(5)
+    rows = [(doc, " ".join(f"w{i}" for i in rng.choice(700, 150, replace=False))) for doc in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    levels = spark.sparkContext.broadcast(line_dedup.word_frequencies(docs))
+    classes = line_dedup._folded(line_dedup._classes(docs, levels, 0.8)).withColumn("open", F.lit(True))
+    pairs = line_dedup._candidates(classes, 0.8, None).select("later_doc", "earlier_doc").distinct()
+    assert pairs.count() < 60 * 59 / 2 / 20
+
+
+def test_only_words_sought_at_a_similar_size_stay(spark):
+    lines = spark.createDataFrame(
+        [(1, 0, 10, [5, 6], [0, 1]), (2, 0, 10, [6, 7], [0, 1]), (3, 0, 100, [5], [0])],
+        "doc_id long, line int, size int, words array<int>, positions array<int>",
+    )
+    left = line_dedup._able_to_meet(lines, spark.createDataFrame([(5, 9)], "word int, size int"), 0.8)
+    assert [(r.doc_id, r.words, r.positions) for r in left.collect()] == [(1, [5], [0])]
