@@ -31,6 +31,8 @@ SIMILARITY = 0.8
 #: Word frequencies are counted in a table of this fixed size; words may share an entry.
 _ENTRIES = 1 << 22
 _SEGMENT = 1 << 16
+#: Bytes of text worked on at a time: few enough for the numbers made of them to stay in the processor's cache.
+_SLICE = 1 << 18
 #: Partners a line is checked against for each shared word before all others are looked at.
 _FIRST_PARTNERS = 3
 #: Lines of so many words also get a sketch of counts, as 64 parities say little about them.
@@ -67,7 +69,7 @@ def word_frequencies(docs: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(_ENTRIES, np.uint32)
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", _SLICE):
                 entry = (_words(part.column("text"))[2] % np.uint64(_ENTRIES)).astype(np.int64)
                 np.add.at(table, entry, np.uint32(1))
         for segment in np.flatnonzero(table.reshape(-1, _SEGMENT).any(axis=1)):
@@ -143,7 +145,7 @@ def _classes(docs: DataFrame, levels, similarity: float) -> DataFrame:
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", _SLICE):
                 text, line, first, size, word = _line_sets(part.column("text"), levels.value)
                 if not len(size):
                     continue
@@ -328,7 +330,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, levels, similarity: float) -> D
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", _SLICE):
                 data, offsets = text_bytes(part.column("text"))
                 # Cut after each line feed and at the end of each text.
                 breaks = np.flatnonzero(data == 10) + 1
